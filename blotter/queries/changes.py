@@ -23,9 +23,9 @@ def apply_revisions_upsert(spark: SparkSession, root: str) -> DataFrame:
     return plans.merge_feed_into_table(spark, current(spark, root), revisions(spark, root), folder)
 
 
-# Winner per ID among the stored row and the feed, then drop applied deletes.
-APPLY_REVISIONS_SQL = f"""
-WITH cur AS ({duck.CURRENT_RECORDS}),
+# Candidates per ID (stored current row and feed rows) ranked by the merge order.
+MERGE_RANKED_CTE = f"""
+cur AS ({duck.CURRENT_RECORDS}),
 cand AS (
   SELECT 1 AS src, CAST(NULL AS TIMESTAMP) AS received_at, 'upsert' AS change_kind, {_RAW} FROM cur
   UNION ALL
@@ -37,6 +37,11 @@ ranked AS (
     {', '.join(f'CAST({c} AS VARCHAR) DESC NULLS LAST' for c in RAW_COLUMNS)}) AS rn
   FROM cand
 )
+"""
+
+# Winner per ID among the stored row and the feed, then drop applied deletes.
+APPLY_REVISIONS_SQL = f"""
+WITH {MERGE_RANKED_CTE}
 SELECT {_RAW} FROM ranked WHERE rn = 1 AND NOT (src = 0 AND change_kind = 'delete')
 """
 
@@ -46,6 +51,13 @@ def deleted_record_audit(spark: SparkSession, root: str) -> DataFrame:
     return V.deleted_by_feed(current(spark, root), revisions(spark, root))
 
 
+DELETED_RECORD_AUDIT_SQL = f"""
+WITH {MERGE_RANKED_CTE}
+SELECT r.ID, c.Case_Number, c.Primary_Type, r.Updated_On AS deleted_update, r.received_at
+FROM ranked r JOIN cur c USING (ID) WHERE r.rn = 1 AND r.src = 0 AND r.change_kind = 'delete'
+"""
+
+
 def stale_revision_report(spark: SparkSession, root: str) -> DataFrame:
     """Feed rows not newer than the stored version, which the merge ignores."""
     return V.stale_revisions(current(spark, root), revisions(spark, root))
@@ -98,6 +110,42 @@ def incident_history_versions(spark: SparkSession, root: str) -> DataFrame:
     return plans.build_history(spark, incidents(spark, root), revisions(spark, root), folder)
 
 
+# Versions per ID and parsed update time: stored rows first, then later arrival, delete, greater text.
+VERSIONS_CTE = f"""
+cand AS (
+  SELECT 1 AS src, CAST(NULL AS TIMESTAMP) AS received_at, 'upsert' AS change_kind, {_RAW} FROM incident_records
+  UNION ALL
+  SELECT 0, received_at, change_kind, {_RAW} FROM incident_revisions
+),
+p AS (SELECT *, {duck.parsed('Updated_On')} AS valid_from FROM cand),
+v AS (
+  SELECT *, row_number() OVER (PARTITION BY ID, valid_from ORDER BY src DESC, received_at DESC NULLS LAST,
+    CASE WHEN change_kind = 'delete' THEN 1 ELSE 0 END DESC,
+    {', '.join(f'CAST({c} AS VARCHAR) DESC NULLS LAST' for c in RAW_COLUMNS)}) AS rn
+  FROM p WHERE valid_from IS NOT NULL
+),
+versions AS (SELECT *, (src = 0 AND change_kind = 'delete') AS is_deleted FROM v WHERE rn = 1)
+"""
+
+INCIDENT_HISTORY_VERSIONS_SQL = f"""
+WITH {VERSIONS_CTE}
+SELECT ID, valid_from, lead(valid_from) OVER (PARTITION BY ID ORDER BY valid_from) AS valid_to,
+  lead(valid_from) OVER (PARTITION BY ID ORDER BY valid_from) IS NULL AS is_current,
+  is_deleted, Primary_Type, Arrest, IUCR
+FROM versions
+"""
+
+
+RECLASSIFIED_RECORDS_SQL = f"""
+WITH {VERSIONS_CTE},
+c AS (SELECT ID, valid_from, {duck.canonical_label('Primary_Type')} AS cat FROM versions WHERE NOT is_deleted)
+SELECT ID, arg_min(cat, valid_from) FILTER (WHERE cat IS NOT NULL) AS first_type,
+  arg_max(cat, valid_from) FILTER (WHERE cat IS NOT NULL) AS last_type,
+  count(DISTINCT cat) AS categories, count(*) AS versions
+FROM c GROUP BY ID HAVING count(DISTINCT cat) >= 2
+"""
+
+
 def reclassified_records(spark: SparkSession, root: str) -> DataFrame:
     """Records whose canonical offense category changed between versions."""
     hist = V.versions_of(incidents(spark, root), revisions(spark, root)).where(~F.col("is_deleted"))
@@ -112,6 +160,12 @@ def reclassified_records(spark: SparkSession, root: str) -> DataFrame:
     return g.where(F.col("categories") >= 2)
 
 
+INCREMENTAL_MONTH_REFRESH_SQL = f"""
+SELECT {duck.day()} AS New_Date, {duck.month()} AS Month, ID, Updated_On, Primary_Type, Arrest
+FROM ({APPLY_REVISIONS_SQL})
+"""
+
+
 def incremental_month_refresh(spark: SparkSession, root: str) -> DataFrame:
     """The month-partitioned table after merging the feed, rewriting only the months that changed."""
     folder = run_folder(spark, "incremental")

@@ -68,3 +68,10 @@ SELECT * EXCLUDE (_rn) FROM (
   FROM incident_records
 ) WHERE _rn = 1
 """
+
+
+def canonical_label(col: str) -> str:
+    """Canonical offense label for ASCII labels: upper case, single spaces, tight hyphens, no trailing remark."""
+    spaced = f"trim(regexp_replace(upper({col}), '\\s+', ' ', 'g'))"
+    hyphens = f"regexp_replace({spaced}, ' ?- ?', '-', 'g')"
+    return f"regexp_replace({hyphens}, ' ?\\([^()]*\\)$', '')"

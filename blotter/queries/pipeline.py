@@ -165,6 +165,15 @@ def add_timestamp_column(spark: SparkSession, root: str) -> DataFrame:
     return with_session_timestamp(incidents(spark, root), zone="UTC")
 
 
+# The padded text time read as a UTC wall-clock instant; anything else is null.
+ADD_TIMESTAMP_COLUMN_SQL = f"""
+SELECT {_RAW},
+  CASE WHEN regexp_full_match(Date, '\\d{{2}}/\\d{{2}}/\\d{{4}} \\d{{2}}:\\d{{2}}:\\d{{2}} [AaPp][Mm]')
+       THEN try_strptime(upper(Date), '%m/%d/%Y %I:%M:%S %p') END AS timestamp
+FROM incident_records
+"""
+
+
 def preview_limit(spark: SparkSession, root: str) -> DataFrame:
     """Any 100 raw rows, for a quick look at the table."""
     return preview(incidents(spark, root), 100)

@@ -209,6 +209,17 @@ def description_keyword_search(spark: SparkSession, root: str, keyword: str = "v
     return df.select("ID", "Description", "Location_Description", field.alias("field")).where(F.col("field").isNotNull())
 
 
+DESCRIPTION_KEYWORD_SEARCH_SQL = """
+SELECT * FROM (
+  SELECT ID, Description, Location_Description,
+    CASE WHEN d AND l THEN 'both' WHEN d THEN 'description' WHEN l THEN 'location' END AS field
+  FROM (SELECT *, contains(lower(strip_accents(coalesce(Description, ''))), 'vehicle') AS d,
+                  contains(lower(strip_accents(coalesce(Location_Description, ''))), 'vehicle') AS l
+        FROM incident_records))
+WHERE field IS NOT NULL
+"""
+
+
 # ``hundred``XX, direction, street words, suffix (last word).
 BLOCK_ADDRESS = r"^(\d+)XX ([NSEW]) (.+) (\S+)$"
 
@@ -253,6 +264,19 @@ def yearly_trend_by_type(spark: SparkSession, root: str) -> DataFrame:
     return series.yearly_trend(with_dates(incidents(spark, root)).select("New_Date", "Primary_Type"))
 
 
+YEARLY_TREND_BY_TYPE_SQL = f"""
+WITH c AS (SELECT Primary_Type, CAST(year({duck.parsed('Date')}) AS INTEGER) AS year, count(*) AS n
+           FROM incident_records WHERE Date IS NOT NULL AND year({duck.parsed('Date')}) BETWEEN 2001 AND 2022 GROUP BY 1, 2),
+g AS (SELECT t.Primary_Type, CAST(y.year AS INTEGER) AS year FROM (SELECT DISTINCT Primary_Type FROM c) t,
+      (SELECT unnest(range(2001, 2023)) AS year) y),
+s AS (SELECT g.Primary_Type, g.year, coalesce(c.n, 0) AS "count" FROM g LEFT JOIN c
+      ON g.Primary_Type IS NOT DISTINCT FROM c.Primary_Type AND g.year = c.year)
+SELECT Primary_Type, year, "count", lag("count") OVER w AS prev_count, "count" - lag("count") OVER w AS change,
+  CASE WHEN lag("count") OVER w <> 0 THEN ("count" - lag("count") OVER w) / lag("count") OVER w END AS pct_change
+FROM s WINDOW w AS (PARTITION BY Primary_Type ORDER BY year)
+"""
+
+
 def hour_weekday_profile(spark: SparkSession, root: str) -> DataFrame:
     """Records by weekday and hour of the incident per offense type, with the share of the type."""
     df = incidents(spark, root).select("Primary_Type", parse_12h("Date").alias("_ts"))
@@ -284,17 +308,52 @@ def rolling_7day_counts(spark: SparkSession, root: str) -> DataFrame:
     return series.rolling_7day(df, zero_pad("District", 3))
 
 
+def _series_sql(key: str, period: str, step: str, where: str) -> str:
+    """Per-key series from first to last period with zeros filled (DuckDB)."""
+    return f"""
+c AS (SELECT {key} AS k, {period} AS p, count(*) AS n FROM incident_records WHERE {where} GROUP BY 1, 2),
+b AS (SELECT k, min(p) AS lo, max(p) AS hi FROM c GROUP BY k),
+cal AS (SELECT k, CAST(unnest(generate_series(lo, hi, INTERVAL {step})) AS DATE) AS p FROM b),
+s AS (SELECT cal.k, cal.p, coalesce(c.n, 0) AS n FROM cal LEFT JOIN c ON cal.k IS NOT DISTINCT FROM c.k AND cal.p = c.p)
+"""
+
+
+ROLLING_7DAY_COUNTS_SQL = f"""
+WITH {_series_sql(duck.padded('District', 3), duck.day(), '1 DAY', 'Date IS NOT NULL')}
+SELECT k AS district, p AS day, n AS "count",
+  sum(n) OVER (PARTITION BY k ORDER BY p RANGE BETWEEN INTERVAL 6 DAY PRECEDING AND CURRENT ROW) AS total_7d,
+  sum(n) OVER (PARTITION BY k ORDER BY p RANGE BETWEEN INTERVAL 6 DAY PRECEDING AND CURRENT ROW) / 7.0 AS avg_7d
+FROM s
+"""
+
+
 def month_over_month_change(spark: SparkSession, root: str) -> DataFrame:
     """Month-to-month change in records per community area."""
     df = with_dates(incidents(spark, root)).select("Month", "Community_Area")
     return series.month_over_month(df, F.btrim(F.col("Community_Area"), F.lit(" \t\r\n")))
 
 
+MONTH_OVER_MONTH_CHANGE_SQL = f"""
+WITH {_series_sql(duck.trimmed('Community_Area'), duck.month(), '1 MONTH', 'Date IS NOT NULL')}
+SELECT k AS Community_Area, p AS Month, n AS "count", lag(n) OVER w AS prev_count, n - lag(n) OVER w AS change
+FROM s WINDOW w AS (PARTITION BY k ORDER BY p)
+"""
+
+
 def daily_count_anomalies(spark: SparkSession, root: str) -> DataFrame:
     """Days whose count stands far above the trailing four weeks, per offense type."""
     return series.daily_anomalies(with_dates(incidents(spark, root)).select("New_Date", "Primary_Type"))
 
 
+DAILY_COUNT_ANOMALIES_SQL = f"""
+WITH {_series_sql('Primary_Type', duck.day(), '1 DAY', 'Date IS NOT NULL AND Primary_Type IS NOT NULL')},
+z AS (SELECT k, p, n, count(*) OVER w AS m, avg(n) OVER w AS mean_28d, stddev_samp(n) OVER w AS sd_28d
+      FROM s WINDOW w AS (PARTITION BY k ORDER BY p ROWS BETWEEN 28 PRECEDING AND 1 PRECEDING))
+SELECT k AS Primary_Type, p AS day, n AS "count", mean_28d, sd_28d, (n - mean_28d) / sd_28d AS z
+FROM z WHERE m = 28 AND sd_28d > 0 AND (n - mean_28d) / sd_28d >= 3
+"""
+
+
 def repeat_block_incidents(spark: SparkSession, root: str) -> DataFrame:
     """Records that follow an earlier record on the same block within 24 hours."""
     df = current(spark, root).select("ID", block_key("Block").alias("block"), parse_12h("Date").alias("ts"))
@@ -309,6 +368,16 @@ def repeat_block_incidents(spark: SparkSession, root: str) -> DataFrame:
     ).select("ID", "block", "ts", "prev_id", gap.cast("bigint").alias("gap_minutes"))
 
 
+REPEAT_BLOCK_INCIDENTS_SQL = f"""
+WITH cur AS ({duck.CURRENT_RECORDS}),
+b AS (SELECT ID, upper({duck.trimmed('Block')}) AS block, {duck.parsed('Date')} AS ts FROM cur),
+o AS (SELECT ID, block, ts, lag(ID) OVER w AS prev_id, lag(ts) OVER w AS prev_ts
+      FROM b WHERE ts IS NOT NULL AND block IS NOT NULL WINDOW w AS (PARTITION BY block ORDER BY ts, ID))
+SELECT ID, block, ts, prev_id, CAST(floor(epoch(ts - prev_ts) / 60) AS BIGINT) AS gap_minutes
+FROM o WHERE prev_id IS NOT NULL AND ts - prev_ts <= INTERVAL 24 HOUR
+"""
+
+
 def block_first_last(spark: SparkSession, root: str) -> DataFrame:
     """For every block: records, first and last incident time and active days."""
     ts = parse_12h("Date")
