@@ -43,7 +43,7 @@ def share_of_year(df: DataFrame) -> DataFrame:
     """Records per year and type with the year's total and the type's share of it."""
     per = df.groupBy("Year", "Primary_Type").agg(F.count(F.lit(1)).alias("count"))
     total = F.sum("count").over(Window.partitionBy("Year"))
-    return per.select("Year", "Primary_Type", "count", total.alias("year_total"), (F.col("count") / total).alias("share"))
+    return per.select("Year", "Primary_Type", "count", total.alias("year_total"), F.try_divide(F.col("count"), total).alias("share"))
 
 
 def type_year_pivot(df: DataFrame, first_year: int = 2001, last_year: int = 2022) -> DataFrame:
@@ -65,7 +65,7 @@ def flag_rates(df: DataFrame, flag_col: str, keys: list[str], hits: str, rate: s
     return df.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("records"),
         F.count(F.when(f, 1)).alias(hits),
-        (F.count(F.when(f, 1)) / F.count(f)).alias(rate),
+        F.try_divide(F.count(F.when(f, 1)), F.count(f)).cast("double").alias(rate),
     )
 
 

@@ -83,7 +83,7 @@ def daily_anomalies(dated: DataFrame, threshold: float = 3.0, lookback: int = 28
         F.avg("count").over(w).alias("mean_28d"),
         F.stddev_samp("count").over(w).alias("sd_28d"),
     )
-    z = (F.col("count") - F.col("mean_28d")) / F.col("sd_28d")
+    z = F.try_divide(F.col("count") - F.col("mean_28d"), F.col("sd_28d"))
     return (
         scored.where((F.col("_n") == lookback) & (F.col("sd_28d") > 0))
         .withColumn("z", z)
@@ -110,7 +110,7 @@ def yearly_trend(dated: DataFrame, first_year: int = 2001, last_year: int = 2022
     w = Window.partitionBy("Primary_Type").orderBy("year")
     prev = F.lag("count").over(w)
     change = F.col("count") - prev
-    pct = F.when(prev.isNotNull() & (prev != 0), change / prev)
+    pct = F.when(prev.isNotNull() & (prev != 0), F.try_divide(change, prev).cast("double"))
     return series.select(
         "Primary_Type", "year", "count", prev.alias("prev_count"), change.alias("change"), pct.alias("pct_change")
     )
@@ -126,4 +126,4 @@ def hour_weekday_profile(timed: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("count"))
     )
     w = Window.partitionBy("Primary_Type")
-    return per.withColumn("share_of_type", F.col("count") / F.sum("count").over(w))
+    return per.withColumn("share_of_type", F.try_divide(F.col("count"), F.sum("count").over(w)).cast("double"))

@@ -15,20 +15,16 @@ from blotter.sinks.writers import overwrite, publish_staged, write_month_partiti
 from blotter.sources.tables import read_dated
 
 
-def merge_feed_into_table(
-    spark: SparkSession, current: DataFrame, feed: DataFrame, root: str, name: str = "current_incidents"
-) -> DataFrame:
-    """Merge ``feed`` into the current table and publish the result under ``name``.
-
-    The stored current table is read from its published version, merged, and
-    the new version is written to a fresh location before the name is
-    switched, so a failed merge leaves the previous table readable.  Since
-    the merge keeps the maximum per ID, running it again with the same feed
-    publishes the same rows.  Returns the published table.
+def merge_feed_into_table(spark: SparkSession, name: str, feed: DataFrame, root: str) -> DataFrame:
+    """Merge ``feed`` into the current table published as ``name`` and publish the result in its place.
+
+    The published table is read, merged, and the new version is written to a
+    fresh location before the name is switched, so a failed merge leaves the
+    previous table readable.  Since the merge keeps the maximum per ID,
+    running it again with the same feed publishes the same rows.  Returns
+    the published table.
     """
-    if not spark.catalog.tableExists(name):
-        publish_staged(spark, current.select(*RAW_COLUMNS), root, name)
-    merged = V.apply_revisions(spark.table(name), feed)
+    merged = V.apply_revisions(spark.table(name).select(*RAW_COLUMNS), feed)
     publish_staged(spark, merged, root, name)
     return spark.table(name)
 

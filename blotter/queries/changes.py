@@ -13,6 +13,7 @@ from blotter.queries import duck
 from blotter.queries.sources import current, incidents, revisions
 from blotter.schema import RAW_COLUMNS
 from blotter.session import run_folder
+from blotter.sinks.writers import publish_staged
 
 _RAW = ", ".join(RAW_COLUMNS)
 
@@ -20,7 +21,9 @@ _RAW = ", ".join(RAW_COLUMNS)
 def apply_revisions_upsert(spark: SparkSession, root: str) -> DataFrame:
     """The current table after merging the feed, stored in place of the previous version."""
     folder = run_folder(spark, "merge")
-    return plans.merge_feed_into_table(spark, current(spark, root), revisions(spark, root), folder)
+    name = "current_incidents_" + folder.rsplit("-", 1)[-1]
+    publish_staged(spark, current(spark, root), folder, name)
+    return plans.merge_feed_into_table(spark, name, revisions(spark, root), folder)
 
 
 # Candidates per ID (stored current row and feed rows) ranked by the merge order.
