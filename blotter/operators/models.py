@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -39,35 +41,65 @@ def arrest_features(df: DataFrame) -> DataFrame:
     )
 
 
-def train_arrest_model(train: DataFrame, max_iter: int = 60, reg: float = 0.001):
-    """Fit a logistic regression on one-hot record categories and the hour of the incident.
+# Prior weight, in records, pulling a category's arrest rate towards the overall rate.
+SMOOTHING = 20.0
+
+ARREST_INPUTS = ARREST_CATEGORIES + ["_hour_s"]
+
+
+def _logit(p: F.Column) -> F.Column:
+    eps = F.lit(1e-4)
+    q = F.least(F.greatest(p, eps), F.lit(1.0) - eps)
+    return F.log(q / (F.lit(1.0) - q))
+
+
+def category_rates(train: DataFrame, col: str, prior: float) -> DataFrame:
+    """Smoothed training arrest rate per value of ``col`` (one row per distinct value)."""
+    g = train.groupBy(col).agg(F.sum("label").alias("_a"), F.count(F.lit(1)).alias("_n"))
+    rate = (F.col("_a") + F.lit(SMOOTHING * prior)) / (F.col("_n") + F.lit(SMOOTHING))
+    return g.select(col, _logit(rate).alias(f"{col}_rate"))
+
 
-    Category levels unseen in training map to a shared extra level, so
-    scoring never fails on new codes.  Training is distributed: the encoders
-    are aggregates and the regression is fitted with tree aggregation.
+def encode(rows: DataFrame, rates: dict[str, DataFrame], prior: float) -> DataFrame:
+    """Replace each category by the logit of its smoothed training rate (unseen values get the prior)."""
+    out = rows
+    p = min(max(prior, 1e-4), 1 - 1e-4)
+    default = F.lit(math.log(p / (1 - p)))
+    for col, table in rates.items():
+        out = out.join(table, col, "left").withColumn(f"{col}_rate", F.coalesce(F.col(f"{col}_rate"), default))
+    return out
+
+
+def train_arrest_model(train: DataFrame, max_iter: int = 100, reg: float = 0.0):
+    """Fit a logistic regression on smoothed per-category arrest rates (target encoding).
+
+    Each category column becomes one number: the logit of its training
+    arrest rate, pulled towards the overall rate for rare values.  The
+    encodings are group-by aggregates over the training rows, so they scale
+    with the data; the regression then has only a handful of inputs and is
+    fitted with Spark ML's distributed optimiser.  Returns (rates, prior, model).
     """
-    from pyspark.ml import Pipeline
     from pyspark.ml.classification import LogisticRegression
-    from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
-
-    idx = [c + "_idx" for c in ARREST_CATEGORIES]
-    vec = [c + "_vec" for c in ARREST_CATEGORIES]
-    hour_idx = StringIndexer(inputCol="_hour_s", outputCol="_hour_idx", handleInvalid="keep")
-    stages = [
-        StringIndexer(inputCols=ARREST_CATEGORIES, outputCols=idx, handleInvalid="keep"),
-        hour_idx,
-        OneHotEncoder(inputCols=idx + ["_hour_idx"], outputCols=vec + ["_hour_vec"], handleInvalid="keep"),
-        VectorAssembler(inputCols=vec + ["_hour_vec"], outputCol="features"),
-        LogisticRegression(featuresCol="features", labelCol="label", maxIter=max_iter, regParam=reg, elasticNetParam=0.0),
-    ]
-    return Pipeline(stages=stages).fit(train.withColumn("_hour_s", F.col("_hour").cast("string")))
-
-
-def score_arrests(model, rows: DataFrame) -> DataFrame:
+    from pyspark.ml.feature import VectorAssembler
+
+    train = train.withColumn("_hour_s", F.col("_hour").cast("string"))
+    prior = train.agg(F.avg("label")).first()[0] or 0.0
+    rates = {c: category_rates(train, c, prior) for c in ARREST_INPUTS}
+    enc = encode(train, rates, prior)
+    feats = VectorAssembler(inputCols=[f"{c}_rate" for c in ARREST_INPUTS], outputCol="features").transform(enc)
+    lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=max_iter, regParam=reg)
+    return rates, prior, lr.fit(feats)
+
+
+def score_arrests(fitted, rows: DataFrame) -> DataFrame:
     """ID, Year and the modelled arrest probability of each row."""
+    from pyspark.ml.feature import VectorAssembler
     from pyspark.ml.functions import vector_to_array
 
-    scored = model.transform(rows.withColumn("_hour_s", F.col("_hour").cast("string")))
+    rates, prior, model = fitted
+    enc = encode(rows.withColumn("_hour_s", F.col("_hour").cast("string")), rates, prior)
+    feats = VectorAssembler(inputCols=[f"{c}_rate" for c in ARREST_INPUTS], outputCol="features").transform(enc)
+    scored = model.transform(feats)
     return scored.select("ID", "Year", vector_to_array("probability")[1].alias("arrest_prob"))
 
 
@@ -76,8 +108,7 @@ def arrest_probabilities(current: DataFrame, train_years=(2001, 2019), score_yea
     feats = arrest_features(current).where(F.col("label").isNotNull())
     train = feats.where(F.col("Year").between(*train_years))
     score = feats.where(F.col("Year").between(*score_years))
-    model = train_arrest_model(train)
-    return score_arrests(model, score)
+    return score_arrests(train_arrest_model(train), score)
 
 
 def weekday_profile_forecast(dated: DataFrame, group, horizon_days: int = 28, history_weeks: int = 8) -> DataFrame:
