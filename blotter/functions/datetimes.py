@@ -27,33 +27,33 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def _fields(text: Column, layout: str):
-    """Split ``text`` into (year, month, day, hour24, minute, second) if it has ``layout``.
+def _make(text: Column, layout: str, zone=None, ntz: bool = True) -> Column:
+    """Time of ``text`` if it has ``layout`` and names a real wall-clock time, else null.
 
-    Every field is null when the text does not have the layout or names an
-    hour outside 1..12, a minute or a second outside 0..59.
+    The text is split on '/', ' ' and ':'; the fields go straight into
+    ``try_make_timestamp_ntz`` (null for impossible dates and minutes), and a
+    single condition checks the layout, the 12-hour clock and seconds below
+    60.  Keeping each piece referenced once keeps the generated code small.
     """
-    ok = text.rlike(layout)
-    parts = F.split(text, "[/ :]")
+    # Separators become spaces so the split is on one plain character, which
+    # needs no regular expression per row.
+    parts = F.split(F.translate(text, "/:", "  "), " ")
 
     def part(i: int) -> Column:
         # try_ forms keep a malformed text from raising under ANSI mode.
-        return F.try_element_at(parts, F.lit(i + 1))
-
-    month = part(0).try_cast("int")
-    day = part(1).try_cast("int")
-    year = part(2).try_cast("int")
-    hour12 = part(3).try_cast("int")
-    minute = part(4).try_cast("int")
-    second = part(5).try_cast("int")
-    pm = F.upper(part(6)) == F.lit("PM")
-    valid = ok & hour12.between(1, 12) & minute.between(0, 59) & second.between(0, 59)
-    hour24 = F.pmod(hour12, F.lit(12)) + F.when(pm, F.lit(12)).otherwise(F.lit(0))
-
-    def keep(c: Column) -> Column:
-        return F.when(valid, c)
+        return F.try_element_at(parts, F.lit(i + 1)).try_cast("int")
 
-    return keep(year), keep(month), keep(day), keep(hour24), keep(minute), keep(second)
+    month, day, year, hour12, minute, second = (part(i) for i in range(6))
+    pm = F.upper(F.try_element_at(parts, F.lit(7))) == F.lit("PM")
+    hour24 = F.pmod(hour12, F.lit(12)) + F.when(pm, F.lit(12)).otherwise(F.lit(0))
+    if ntz:
+        ts = F.try_make_timestamp_ntz(year, month, day, hour24, minute, second)
+    elif zone is None:
+        ts = F.try_make_timestamp(year, month, day, hour24, minute, second)
+    else:
+        ts = F.try_make_timestamp(year, month, day, hour24, minute, second, F.lit(zone))
+    ok = text.rlike(layout) & hour12.between(1, 12) & (second < 60)
+    return F.when(ok, ts)
 
 
 def try_parse_12h(c) -> Column:
@@ -62,19 +62,14 @@ def try_parse_12h(c) -> Column:
     Surrounding spaces and tabs are removed; month, day and hour may have one
     or two digits; AM/PM may be in any case; 12 AM is midnight.
     """
-    text = F.btrim(_col(c), F.lit(SURROUNDING_SPACE))
-    y, mo, d, h, mi, s = _fields(text, LENIENT_12H)
-    return F.try_make_timestamp_ntz(y, mo, d, h, mi, s)
+    return _make(F.btrim(_col(c), F.lit(SURROUNDING_SPACE)), LENIENT_12H)
 
 
 def parse_12h(c, what: str = "Date") -> Column:
     """Like :func:`try_parse_12h`, but a non-null text that does not parse fails the job."""
     src = _col(c)
-    ts = try_parse_12h(src)
-    return F.when(
-        src.isNotNull() & ts.isNull(),
-        F.raise_error(F.concat(F.lit(f"unparseable {what}: "), src)),
-    ).otherwise(ts)
+    fail = F.raise_error(F.concat(F.lit(f"unparseable {what}: "), src)).cast("timestamp_ntz")
+    return F.coalesce(try_parse_12h(src), F.when(src.isNotNull(), fail))
 
 
 def rank_time_12h(c) -> Column:
@@ -104,10 +99,7 @@ def padded_12h_instant(c, zone: str | None = None) -> Column:
     in a zone with daylight saving, a wall-clock time inside the spring-forward
     gap moves forward by the gap.
     """
-    y, mo, d, h, mi, s = _fields(_col(c), PADDED_12H)
-    if zone is None:
-        return F.try_make_timestamp(y, mo, d, h, mi, s)
-    return F.try_make_timestamp(y, mo, d, h, mi, s, F.lit(zone))
+    return _make(_col(c), PADDED_12H, zone=zone, ntz=False)
 
 
 def hours_between(later: Column, earlier: Column) -> Column:

@@ -1,10 +1,11 @@
 """Record versions: exact repeats, current versions, change-feed merges and version history.
 
-Picking "the best row per ID" is written as ``max`` over a struct whose
-fields are the ordering keys followed by the row.  That is an ordinary hash
-aggregate with a map-side partial step: an ID with very many rows is reduced
-in every task before the shuffle, and no per-ID sort or buffer is needed.
-Struct comparison puts nulls lowest, which is the ranking the rules ask for.
+Picking "the best row per ID" is written as ``max_by(row, key)``: an ordinary
+hash aggregate with a map-side partial step, so an ID with very many rows is
+reduced in every task before the shuffle, and no per-ID sort or buffer is
+needed.  The key is kept compact so the aggregate stays in generated code:
+the ordering fields, then the 22 columns folded into one text value whose
+byte order is the column-by-column text order with null lowest.
 """
 
 from __future__ import annotations
@@ -15,16 +16,21 @@ from pyspark.sql import functions as F
 from blotter.functions.datetimes import rank_time_12h
 from blotter.schema import RAW_COLUMNS
 
-_TEXT_FIELDS = [f"_txt{i}" for i in range(len(RAW_COLUMNS))]
+# Field separator and non-null marker of the folded text key.  The separator
+# sorts below every character and the marker below every printable one, so
+# comparing folded keys compares the fields in order, null lowest.
+_SEP = "\u0000"
+_PRESENT = "\u0001"
 
 
-def _text_key() -> list:
-    """The 22 columns as text in column order, for tie-breaking (null lowest)."""
-    return [F.col(c).cast("string").alias(n) for c, n in zip(RAW_COLUMNS, _TEXT_FIELDS)]
+def text_key(cols: list[str] = RAW_COLUMNS) -> F.Column:
+    """The columns as one text value ordering like the tuple of their texts (null lowest)."""
+    parts = [F.coalesce(F.concat(F.lit(_PRESENT), F.col(c).cast("string")), F.lit("")) for c in cols]
+    return F.concat_ws(_SEP, *parts)
 
 
 def _row() -> F.Column:
-    return F.struct(*[F.col(c) for c in RAW_COLUMNS]).alias("row")
+    return F.struct(*[F.col(c) for c in RAW_COLUMNS])
 
 
 def dedupe_exact(df: DataFrame, name: str = "copies") -> DataFrame:
@@ -39,12 +45,12 @@ def latest_per_id(df: DataFrame, versions: str | None = "versions") -> DataFrame
     repeats tie and collapse to one row.  ``versions`` counts the input rows
     of the ID (left out when ``versions`` is None).
     """
-    key = F.struct(rank_time_12h("Updated_On").alias("_t"), *_text_key(), _row())
-    aggs = [F.max(key).alias("_best")]
+    key = F.struct(rank_time_12h("Updated_On").alias("_t"), text_key().alias("_txt"))
+    aggs = [F.max_by(_row(), key).alias("_best")]
     if versions:
         aggs.append(F.count(F.lit(1)).alias(versions))
     out = df.groupBy("ID").agg(*aggs)
-    cols = [F.col(f"_best.row.{c}").alias(c) for c in RAW_COLUMNS]
+    cols = [F.col(f"_best.{c}").alias(c) for c in RAW_COLUMNS]
     return out.select(*cols, *([versions] if versions else []))
 
 
@@ -61,9 +67,17 @@ def _merge_key(src_rank: F.Column) -> F.Column:
         src_rank.alias("_src"),
         F.col("received_at").alias("_rcv"),
         F.when(F.col("change_kind") == "delete", 1).otherwise(0).alias("_del"),
-        *_text_key(),
+        text_key().alias("_txt"),
+    )
+
+
+def candidate() -> F.Column:
+    """What a merge keeps of a candidate: its ordering facts, kind and row."""
+    return F.struct(
+        F.col("_key._src").alias("_src"),
+        F.col("_key._rcv").alias("_rcv"),
         F.col("change_kind").alias("_kind"),
-        _row(),
+        _row().alias("row"),
     )
 
 
@@ -80,8 +94,8 @@ def merge_winners(current: DataFrame, feed: DataFrame) -> DataFrame:
     """Per ID: the winning candidate ``_win`` and the stored row before the merge ``_old`` (or null)."""
     cands = merge_candidates(current, feed)
     return cands.groupBy("ID").agg(
-        F.max("_key").alias("_win"),
-        F.max(F.when(F.col("_key._src") == 1, F.col("_key.row"))).alias("_old"),
+        F.max_by(candidate(), F.col("_key")).alias("_win"),
+        F.max_by(F.when(F.col("_key._src") == 1, _row()), F.col("_key._src")).alias("_old"),
     )
 
 
@@ -136,7 +150,9 @@ def versions_of(base: DataFrame, feed: DataFrame) -> DataFrame:
     valid_from, is_deleted, Primary_Type, Arrest, IUCR.
     """
     cands = merge_candidates(base, feed).where(F.col("_key._t").isNotNull())
-    best = cands.groupBy("ID", F.col("_key._t").alias("valid_from")).agg(F.max("_key").alias("_v"))
+    best = cands.groupBy("ID", F.col("_key._t").alias("valid_from")).agg(
+        F.max_by(candidate(), F.col("_key")).alias("_v")
+    )
     return best.select(
         "ID",
         "valid_from",

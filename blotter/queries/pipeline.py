@@ -198,7 +198,10 @@ EXPORT_YEARLY_CSV_SQL = f"SELECT Year AS file_year, {_RAW} FROM incident_records
 def validate_extract_lines(spark: SparkSession, root: str) -> DataFrame:
     """Status of every non-header extract line; good records and bad lines are stored apart."""
     folder = run_folder(spark, "validate")
-    classified = classify_lines(read_table(spark, root, "report_lines"))
+    # Lines are classified once and stored; the raw table, the quarantine and
+    # the returned statuses are all read from that stored result.
+    overwrite(classify_lines(read_table(spark, root, "report_lines")), f"{folder}/classified")
+    classified = spark.read.parquet(f"{folder}/classified")
     overwrite(good_records(classified), f"{folder}/raw")
     overwrite(bad_lines(classified), f"{folder}/quarantine")
     return classified.where(F.col("status") != "header").select(
