@@ -1,0 +1,101 @@
+"""Exact order statistics per group without holding a group in one task.
+
+``order_statistics`` finds, for every group, the values at given ranks of
+the group's sorted values (for example the lower median at ceil(n/2)).  It
+never sorts or gathers a whole group: each round counts the candidate values
+of every (group, target) per bucket of the current value range — an
+aggregate with at most ``buckets`` rows per target — and narrows the range
+to the bucket holding the target rank.  Values in one bucket form a closed
+interval, so the next round's candidates are a simple range filter.  Once a
+range holds at most ``final_rows`` values, or a single distinct value, the
+few remaining values are ranked with a window.  The number of rounds is
+small (each divides the range by ``buckets``), and each is a scan plus a
+partially aggregated count.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+
+def order_statistics(
+    df: DataFrame,
+    group: str,
+    value: str,
+    targets: dict[str, Column],
+    buckets: int = 4096,
+    final_rows: int = 200_000,
+    max_rounds: int = 12,
+) -> DataFrame:
+    """One row per group: ``group``, ``n`` and one column per target with the value at that rank.
+
+    ``targets`` maps an output name to an expression of ``n`` (the group's
+    number of non-null values) giving a 1-based rank, e.g.
+    ``{"median": F.ceil(F.col("n") / 2)}``.  ``df`` is read once per round;
+    pass a stored table (or a checkpointed frame) when it is costly to compute.
+    """
+    vals = df.select(F.col(group).alias("_g"), F.col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull())
+    stats = vals.groupBy("_g").agg(F.count(F.lit(1)).alias("n"), F.min("_v").alias("_lo"), F.max("_v").alias("_hi"))
+    names = list(targets)
+    state = stats.select(
+        "_g",
+        "n",
+        F.explode(
+            F.array(*[F.struct(F.lit(k).alias("_name"), targets[k].cast("long").alias("_r")) for k in names])
+        ).alias("_t"),
+        "_lo",
+        "_hi",
+    ).select("_g", "n", "_t._name", "_t._r", "_lo", "_hi", F.lit(0).cast("long").alias("_below"), F.col("n").alias("_count"))
+
+    def candidates(st: DataFrame) -> DataFrame:
+        t = st.select(F.col("_g").alias("_tg"), "_name", "_r", "_lo", "_hi", "_below")
+        return vals.join(t, vals["_g"].eqNullSafe(t["_tg"])).where(F.col("_v").between(F.col("_lo"), F.col("_hi")))
+
+    for _ in range(max_rounds):
+        open_ = state.where((F.col("_hi") > F.col("_lo")) & (F.col("_count") > final_rows))
+        if open_.limit(1).count() == 0:
+            break
+        cand = candidates(open_)
+        width = (F.col("_hi") - F.col("_lo")) / F.lit(float(buckets))
+        b = F.least(F.floor((F.col("_v") - F.col("_lo")) / width), F.lit(buckets - 1)).cast("int")
+        hist = cand.groupBy("_tg", "_name", "_r", "_below", b.alias("_b")).agg(
+            F.count(F.lit(1)).alias("_c"), F.min("_v").alias("_blo"), F.max("_v").alias("_bhi")
+        )
+        w = Window.partitionBy("_tg", "_name").orderBy("_b").rowsBetween(Window.unboundedPreceding, 0)
+        hist = hist.withColumn("_cum", F.sum("_c").over(w) + F.col("_below"))
+        chosen = hist.where((F.col("_cum") >= F.col("_r")) & (F.col("_cum") - F.col("_c") < F.col("_r"))).select(
+            F.col("_tg").alias("_g"),
+            "_name",
+            F.col("_blo").alias("_lo"),
+            F.col("_bhi").alias("_hi"),
+            (F.col("_cum") - F.col("_c")).alias("_below"),
+            F.col("_c").alias("_count"),
+        )
+        opened = open_.select(F.col("_g").alias("_og"), F.col("_name").alias("_on"))
+        keep = state.join(
+            opened, F.col("_g").eqNullSafe(F.col("_og")) & (F.col("_name") == F.col("_on")), "left_anti"
+        )
+        ch = chosen.select(
+            F.col("_g").alias("_cg"), F.col("_name").alias("_cn"), "_lo", "_hi", "_below", "_count"
+        )
+        asked = open_.select("_g", "n", "_name", "_r")
+        refined = asked.join(ch, F.col("_g").eqNullSafe(F.col("_cg")) & (F.col("_name") == F.col("_cn"))).select(
+            "_g", "n", "_name", "_r", "_lo", "_hi", "_below", "_count"
+        )
+        # The small state is checkpointed to the shared checkpoint folder to cut lineage between rounds.
+        state = keep.unionByName(refined).checkpoint()
+
+    # A range holding one distinct value answers directly; the rest rank their few candidates.
+    single = state.where(F.col("_hi") <= F.col("_lo")).select("_g", "_name", F.col("_lo").alias("_v"))
+    cand = candidates(state.where(F.col("_hi") > F.col("_lo")))
+    rank = F.row_number().over(Window.partitionBy("_tg", "_name").orderBy("_v"))
+    ranked = cand.withColumn("_k", rank).where(F.col("_k") == F.col("_r") - F.col("_below")).select(
+        F.col("_tg").alias("_g"), "_name", "_v"
+    )
+    picked = single.unionByName(ranked)
+    wide = picked.groupBy("_g").pivot("_name", names).agg(F.first("_v"))
+    wide = wide.withColumnRenamed("_g", "_wg")
+    return stats.select("_g", "n").join(wide, stats["_g"].eqNullSafe(wide["_wg"]), "left").select(
+        F.col("_g").alias(group), "n", *[F.col(k) for k in names]
+    )

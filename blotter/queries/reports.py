@@ -12,7 +12,10 @@ from blotter.operators import lookups, rankings, series
 from blotter.operators.counts import count_by
 from blotter.operators.dating import with_dates
 from blotter.queries import duck
+from blotter.operators.selection import order_statistics
 from blotter.queries.sources import current, incidents, lookup
+from blotter.session import run_folder
+from blotter.sinks.writers import overwrite
 
 
 def top_blocks(spark: SparkSession, root: str) -> DataFrame:
@@ -406,18 +409,28 @@ def _lags(spark: SparkSession, root: str) -> DataFrame:
 def report_lag_by_type(spark: SparkSession, root: str) -> DataFrame:
     """Exact distribution of the delay between incident time and last update, per offense type.
 
-    The lower median and 90th percentile are exact order statistics
-    (``percentile_disc``), computed per type with Spark's sort-free
-    percentile aggregate.
+    The lower median (rank ceil(n/2)) and 90th percentile (rank ceil(0.9 n))
+    are exact order statistics found by distributed range narrowing, so no
+    offense type's lags are ever gathered in one task.  The lags are stored
+    once and read by each narrowing round.
     """
+    folder = run_folder(spark, "lags")
+    overwrite(_lags(spark, root), f"{folder}/lags")
+    lags = spark.read.parquet(f"{folder}/lags")
+    n = F.col("n")
+    ranks = order_statistics(
+        lags,
+        "Primary_Type",
+        "lag_hours",
+        {"median_lag": F.floor((n + 1) / 2), "p90_lag": F.floor((n * 9 + 9) / 10)},
+    )
     lag = F.col("lag_hours")
-    return _lags(spark, root).groupBy("Primary_Type").agg(
-        F.count(F.lit(1)).alias("records"),
-        F.min(lag).alias("min_lag"),
-        F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY lag_hours)").alias("median_lag"),
-        F.expr("percentile_disc(0.9) WITHIN GROUP (ORDER BY lag_hours)").alias("p90_lag"),
-        F.max(lag).alias("max_lag"),
-        F.avg(lag).alias("mean_lag"),
+    simple = lags.groupBy(F.col("Primary_Type").alias("_t")).agg(
+        F.count(F.lit(1)).alias("records"), F.min(lag).alias("min_lag"), F.max(lag).alias("max_lag"), F.avg(lag).alias("mean_lag")
+    )
+    joined = simple.join(ranks, simple["_t"].eqNullSafe(ranks["Primary_Type"]))
+    return joined.select(
+        F.col("_t").alias("Primary_Type"), "records", "min_lag", "median_lag", "p90_lag", "max_lag", "mean_lag"
     )
 
 

@@ -1,0 +1,32 @@
+"""Exact order statistics by range narrowing, checked against sorting in Python."""
+
+from __future__ import annotations
+
+import random
+
+from pyspark.sql import functions as F
+
+from blotter.operators.selection import order_statistics
+
+
+def test_matches_sorted_positions_with_many_rounds(spark):
+    rng = random.Random(3)
+    # Made-up values: ties, a continuous spread, a null group and a constant group.
+    rows = (
+        [("a", float(rng.randint(0, 50))) for _ in range(5000)]
+        + [("b", rng.random()) for _ in range(3000)]
+        + [(None, 1.0)] * 7
+        + [("c", 2.0)] * 100
+        + [("d", None)] * 3
+    )
+    df = spark.createDataFrame(rows, "g string, v double")
+    n = F.col("n")
+    targets = {"med": F.floor((n + 1) / 2), "p90": F.floor((n * 9 + 9) / 10)}
+    out = order_statistics(df, "g", "v", targets, buckets=8, final_rows=50).collect()
+    assert {r["g"] for r in out} == {"a", "b", "c", None}
+    for r in out:
+        xs = sorted(v for g, v in rows if g == r["g"] and v is not None)
+        k = len(xs)
+        assert r["n"] == k
+        assert r["med"] == xs[(k + 1) // 2 - 1]
+        assert r["p90"] == xs[(9 * k + 9) // 10 - 1]
