@@ -170,3 +170,17 @@ def test_reload_year_replaces_only_that_year(spark, scratch):
     years = {r["Year"]: r["count"] for r in count_by(twice, "Year").collect()}
     assert years[2021] == 3
     assert years[2020] == 3
+
+
+def test_tables_by_name_parts_and_parameter(spark, scratch):
+    from blotter.sources.tables import query_named_table, scan_table, scan_table_by_parts
+
+    src = _write(f"{scratch}/in", "incidents_2020.csv", EDGE_CSV)
+    raw = refresh.load_yearly_csv(spark, src, f"{scratch}/raw")
+    raw.write.mode("overwrite").option("path", f"{scratch}/tbl").saveAsTable("incidents_by_name")
+    assert scan_table(spark, "default.incidents_by_name").count() == 7
+    assert scan_table_by_parts(spark, None, "default", "incidents_by_name").count() == 7
+    got = query_named_table(spark, "SELECT count(*) AS n FROM IDENTIFIER(:source)", "incidents_by_name").first()["n"]
+    assert got == 7
+    dated = refresh.build_dated_table(spark, "incidents_by_name", f"{scratch}/dated")
+    assert dated.columns == DATED_COLUMNS and dated.count() == 7
