@@ -1,0 +1,69 @@
+"""Previous row within a group, without putting a whole group in one task.
+
+``previous_in_group`` is ``lag`` over ``Window.partitionBy(group).orderBy(order)``
+written so that a group holding a large share of the rows is spread over
+many tasks.  The rows are range-partitioned on (group, order), so every task
+holds a contiguous slice of the global order and a hot group spans several
+slices.  Inside a slice the previous row comes from a window over the slice;
+the first row of a slice takes the last row of the nearest non-empty slice
+before it when both belong to the same group.  The sliced rows are stored
+once, so the slice ends and the rows always come from the same cut.  The slice ends form a table
+with one row per slice, bounded by the number of partitions, so it is
+broadcast safely.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+
+def previous_in_group(
+    df: DataFrame,
+    group: str,
+    order: list[str],
+    carry: list[str],
+    prefix: str = "prev_",
+    descending: bool = False,
+    slices: int | None = None,
+) -> DataFrame:
+    """``df`` with ``prefix + c`` for each ``c`` in ``carry`` taken from the previous row of its group.
+
+    Rows are ordered by ``order`` (descending when ``descending``, which makes
+    "previous" the next row in ascending order).  The first row of a group
+    gets nulls.  ``order`` should make the order total within a group.
+    """
+    spark = df.sparkSession
+    n = slices or max(spark.sparkContext.defaultParallelism, df.rdd.getNumPartitions())
+
+    def sort_cols(names: list[str]) -> list[Column]:
+        return [F.col(c).desc() if descending else F.col(c).asc() for c in names]
+
+    keys = [F.col(group).asc()] + sort_cols(order)
+    ranged = df.repartitionByRange(n, *keys).withColumn("_slice", F.spark_partition_id())
+    w = Window.partitionBy("_slice").orderBy(*keys)
+    whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    inside = ranged.select(
+        "*",
+        F.row_number().over(w).alias("_pos"),
+        F.count(F.lit(1)).over(whole).alias("_size"),
+        F.lag(group).over(w).alias("_pg"),
+        *[F.lag(c).over(w).alias(f"_p_{c}") for c in carry],
+    )
+    # The slices are stored once (checkpoint folder) so that the slice ends below and
+    # the rows they are joined to come from the same cut of the data.
+    inside = inside.checkpoint()
+    # The last row of every slice, then for each slice the end of the slice before it.
+    ends = inside.where(F.col("_pos") == F.col("_size")).select(
+        "_slice", F.struct(F.col(group).alias("_g"), *[F.col(c) for c in carry]).alias("_end")
+    )
+    before = ends.select("_slice", F.lag("_end").over(Window.orderBy("_slice")).alias("_before"))
+    joined = inside.join(F.broadcast(before), "_slice", "left")
+    first_same = (F.col("_pos") == 1) & F.col("_before").isNotNull() & F.col("_before._g").eqNullSafe(F.col(group))
+    out_cols = [
+        F.when(F.col("_pos") > 1, F.when(F.col("_pg").eqNullSafe(F.col(group)), F.col(f"_p_{c}")))
+        .when(first_same, F.col(f"_before.{c}"))
+        .alias(prefix + c)
+        for c in carry
+    ]
+    return joined.select(*df.columns, *out_cols)

@@ -164,16 +164,19 @@ def versions_of(base: DataFrame, feed: DataFrame) -> DataFrame:
 
 
 def with_validity(versions: DataFrame) -> DataFrame:
-    """Close each version at the start of the ID's next one; the last version is current."""
-    from pyspark.sql import Window
+    """Close each version at the start of the ID's next one; the last version is current.
 
-    w = Window.partitionBy("ID").orderBy("valid_from")
-    nxt = F.lead("valid_from").over(w)
-    return versions.select(
+    The next version comes from :func:`previous_in_group` in descending time
+    order, which spreads an ID with very many versions over many tasks.
+    """
+    from blotter.operators.sequence import previous_in_group
+
+    nxt = previous_in_group(versions, "ID", ["valid_from"], ["valid_from"], prefix="next_", descending=True)
+    return nxt.select(
         "ID",
         "valid_from",
-        nxt.alias("valid_to"),
-        nxt.isNull().alias("is_current"),
+        F.col("next_valid_from").alias("valid_to"),
+        F.col("next_valid_from").isNull().alias("is_current"),
         "is_deleted",
         "Primary_Type",
         "Arrest",

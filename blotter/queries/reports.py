@@ -13,6 +13,7 @@ from blotter.operators.counts import count_by
 from blotter.operators.dating import with_dates
 from blotter.queries import duck
 from blotter.operators.selection import order_statistics
+from blotter.operators.sequence import previous_in_group
 from blotter.queries.sources import current, incidents, lookup
 from blotter.session import run_folder
 from blotter.sinks.writers import overwrite
@@ -358,17 +359,18 @@ FROM z WHERE m = 28 AND sd_28d > 0 AND (n - mean_28d) / sd_28d >= 3
 
 
 def repeat_block_incidents(spark: SparkSession, root: str) -> DataFrame:
-    """Records that follow an earlier record on the same block within 24 hours."""
+    """Records that follow an earlier record on the same block within 24 hours.
+
+    The predecessor in (time, ID) order on the block comes from
+    :func:`previous_in_group`, which spreads a busy block over many tasks.
+    """
     df = current(spark, root).select("ID", block_key("Block").alias("block"), parse_12h("Date").alias("ts"))
     df = df.where(F.col("ts").isNotNull() & F.col("block").isNotNull())
-    w = Window.partitionBy("block").orderBy("ts", "ID")
-    prev_ts = F.lag("ts").over(w)
-    prev_id = F.lag("ID").over(w)
-    out = df.select("ID", "block", "ts", prev_id.alias("prev_id"), prev_ts.alias("_prev_ts"))
-    gap = F.timestamp_diff("MINUTE", F.col("_prev_ts"), F.col("ts"))
-    return out.where(
-        F.col("prev_id").isNotNull() & (hours_between(F.col("ts"), F.col("_prev_ts")) <= 24)
-    ).select("ID", "block", "ts", "prev_id", gap.cast("bigint").alias("gap_minutes"))
+    prev = previous_in_group(df, "block", ["ts", "ID"], ["ID", "ts"])
+    gap = F.timestamp_diff("MINUTE", F.col("prev_ts"), F.col("ts"))
+    return prev.where(F.col("prev_ID").isNotNull() & (hours_between(F.col("ts"), F.col("prev_ts")) <= 24)).select(
+        "ID", "block", "ts", F.col("prev_ID").alias("prev_id"), gap.cast("bigint").alias("gap_minutes")
+    )
 
 
 REPEAT_BLOCK_INCIDENTS_SQL = f"""

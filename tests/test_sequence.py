@@ -1,0 +1,24 @@
+"""Previous row within a group, spread over slices, against a plain window."""
+
+from __future__ import annotations
+
+import random
+
+from pyspark.sql import Window
+from pyspark.sql import functions as F
+
+from blotter.operators.sequence import previous_in_group
+
+
+def test_matches_window_lag_with_a_hot_group(spark):
+    rng = random.Random(5)
+    # Made-up rows: one group holds most rows so it spans many slices.
+    rows = [("hot", rng.randint(0, 10_000), i) for i in range(3000)]
+    rows += [(f"g{i % 40}", rng.randint(0, 10_000), 10_000 + i) for i in range(800)]
+    df = spark.createDataFrame(rows, "g string, t int, id int")
+    for descending in (False, True):
+        got = previous_in_group(df, "g", ["t", "id"], ["id", "t"], descending=descending, slices=16)
+        order = [F.col("t").desc(), F.col("id").desc()] if descending else ["t", "id"]
+        w = Window.partitionBy("g").orderBy(*order)
+        want = df.select("*", F.lag("id").over(w).alias("prev_id"), F.lag("t").over(w).alias("prev_t"))
+        assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
