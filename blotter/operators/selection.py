@@ -18,6 +18,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from blotter.session import shared_root
+
 
 def order_statistics(
     df: DataFrame,
@@ -52,6 +54,7 @@ def order_statistics(
         t = st.select(F.col("_g").alias("_tg"), "_name", "_r", "_lo", "_hi", "_below")
         return vals.join(t, vals["_g"].eqNullSafe(t["_tg"])).where(F.col("_v").between(F.col("_lo"), F.col("_hi")))
 
+    shared_root(df.sparkSession)
     for _ in range(max_rounds):
         open_ = state.where((F.col("_hi") > F.col("_lo")) & (F.col("_count") > final_rows))
         if open_.limit(1).count() == 0:

@@ -17,6 +17,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from blotter.session import shared_root
+
 
 def previous_in_group(
     df: DataFrame,
@@ -52,6 +54,7 @@ def previous_in_group(
     )
     # The slices are stored once (checkpoint folder) so that the slice ends below and
     # the rows they are joined to come from the same cut of the data.
+    shared_root(spark)
     inside = inside.checkpoint()
     # The last row of every slice, then for each slice the end of the slice before it.
     ends = inside.where(F.col("_pos") == F.col("_size")).select(
