@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, fields
 
 import numpy as np
 
@@ -56,12 +56,13 @@ def mix(x: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class Words:
-    """The words of one text: hash, first byte and byte after the last, in order."""
+    """The words of one text, in order: hash, first byte, byte after the last, hashes of their first and last bytes."""
 
     hashes: np.ndarray
     starts: np.ndarray
     ends: np.ndarray
-    heads: np.ndarray | None = None
+    heads: np.ndarray
+    tails: np.ndarray
 
     def __len__(self) -> int:
         return len(self.hashes)
@@ -79,19 +80,18 @@ def _pieces(raw: bytes) -> Iterator[tuple[int, int]]:
     yield at, len(raw)
 
 
-def split_words(raw: bytes, lower: bool = False, head_bytes: int = 0) -> Words:
+def split_words(raw: bytes, lower: bool = False, head_bytes: int = 0, tail_bytes: int = 0) -> Words:
     """The words of ``raw``; with ``lower``, A-Z count as a-z.
 
-    With ``head_bytes``, ``heads`` holds the hash of each word's first bytes.
+    ``heads`` and ``tails`` hash the first ``head_bytes`` and last ``tail_bytes`` of each word, or are empty for 0.
     """
-    parts = [_split_piece(raw, a, b, lower, head_bytes) for a, b in _pieces(raw)]
+    parts = [_split_piece(raw, a, b, lower, head_bytes, tail_bytes) for a, b in _pieces(raw)]
     if len(parts) == 1:
         return parts[0]
-    joined = [np.concatenate([getattr(p, name) for p in parts]) for name in ("hashes", "starts", "ends")]
-    return Words(*joined, np.concatenate([p.heads for p in parts]) if head_bytes else None)
+    return Words(*(np.concatenate([getattr(p, f.name) for p in parts]) for f in fields(Words)))
 
 
-def _split_piece(raw: bytes, begin: int, end: int, lower: bool, head_bytes: int) -> Words:
+def _split_piece(raw: bytes, begin: int, end: int, lower: bool, head_bytes: int, tail_bytes: int) -> Words:
     data = np.frombuffer(raw, dtype=np.uint8, count=end - begin, offset=begin)
     inside = np.zeros(len(data) + 2, dtype=np.int8)
     inside[1:-1] = _IS_WORD_BYTE[data]
@@ -102,9 +102,14 @@ def _split_piece(raw: bytes, begin: int, end: int, lower: bool, head_bytes: int)
         data = _LOWER[data]
     sums = np.zeros(len(data) + 1, dtype=np.uint64)
     np.cumsum((data.astype(np.uint64) + np.uint64(1)) * _Tables.up[: len(data)], out=sums[1:])
-    first, back = sums[starts], _Tables.down[starts]
-    heads = mix((sums[np.minimum(starts + head_bytes, ends)] - first) * back) if head_bytes else None
-    return Words(mix((sums[ends] - first) * back), starts + begin, ends + begin, heads)
+
+    def hashed(first: np.ndarray, after: np.ndarray) -> np.ndarray:
+        return mix((sums[after] - sums[first]) * _Tables.down[first])
+
+    none = np.empty(0, dtype=np.uint64)
+    heads = hashed(starts, np.minimum(starts + head_bytes, ends)) if head_bytes else none
+    tails = hashed(np.maximum(ends - tail_bytes, starts), ends) if tail_bytes else none
+    return Words(hashed(starts, ends), starts + begin, ends + begin, heads, tails)
 
 
 def window_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
