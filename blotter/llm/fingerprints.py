@@ -98,21 +98,20 @@ def document_fingerprints(spark: SparkSession, root: str) -> DataFrame:
     """
     docs = spark.read.parquet(f"{root}/documents.parquet").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     half = F.floor(F.char_length("text") / 2).cast("int")
-    needs = docs.where("doc_id is not null").groupBy("doc_id").agg(F.max(half).alias("need"))
+    known = docs.where("doc_id is not null")
+    needs = known.groupBy("doc_id").agg(F.max(half).alias("need"))
     asked = next_ids(needs.select("doc_id")).join(needs, "doc_id").withColumnRenamed("doc_id", "asker")
     heads = (
-        docs.join(asked, F.col("doc_id") == F.col("next_id"))
+        known.join(asked, F.col("doc_id") == F.col("next_id"))
         .select(F.col("asker").alias("doc_id"), F.substring("text", F.lit(1), F.col("need")).alias("head"), sketch(F.col("text")).alias("next_sketch"))
         .dropDuplicates(["doc_id"])
     )
+    # Every id has a next one, so both joins are inner ones over the same rows and share one shuffle of the texts.
+    alone = docs.where("doc_id is null").select("*", F.lit("").alias("head"), F.array().cast("array<bigint>").alias("next_sketch"))
     n = F.char_length("text")
-    edited = F.concat(F.substring("text", F.lit(1), n - half), F.substring(F.coalesce("head", F.lit("")), F.lit(1), half))
-    texts = docs.join(heads, "doc_id", "left").select(
-        "doc_id",
-        n.cast("long").alias("n_chars"),
-        sketch(F.col("text")).alias("own"),
-        edited.alias("edited"),
-        F.coalesce("next_sketch", F.array().cast("array<bigint>")).alias("next_sketch"),
+    edited = F.concat(F.substring("text", F.lit(1), n - half), F.substring("head", F.lit(1), half))
+    texts = known.join(heads, "doc_id").union(alone).select(
+        "doc_id", n.cast("long").alias("n_chars"), sketch(F.col("text")).alias("own"), edited.alias("edited"), "next_sketch"
     )
     drawn = texts.withColumn("edited_own", sketch(F.col("edited")))
     return drawn.select(
