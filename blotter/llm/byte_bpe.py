@@ -17,6 +17,7 @@ import os
 import re
 import uuid
 from array import array
+from functools import cached_property
 from heapq import heapify, heappop, heappush
 
 import numpy as np
@@ -74,15 +75,31 @@ class ByteBpe:
         self.whole = PerfectHash(ranks)
         self.ids = [ranks[key] for key in self.whole.keys]
         self.pattern = pattern
-        self._ready()
-
-    def _ready(self) -> None:
-        self.tokens = dict(zip(self.ids, self.whole.keys, strict=True))
-        self.split = regex.compile(self.pattern).findall
-        self.bytes = [self._id(bytes([b])) for b in range(256)]
-        self.known = _Known(lambda text: self._encode_stretch(" " + text), CACHED)
-        self.pieces = _Known(self._encode_piece, CACHED)
-        self.pair_ranks = {
+
+    @cached_property
+    def tokens(self) -> dict[int, bytes]:
+        return dict(zip(self.ids, self.whole.keys, strict=True))
+
+    @cached_property
+    def split(self):
+        return regex.compile(self.pattern).findall
+
+    @cached_property
+    def single_bytes(self) -> list[int]:
+        return [self._id(bytes([b])) for b in range(256)]
+
+    @cached_property
+    def known(self) -> _Known:
+        return _Known(lambda text: self._encode_stretch(" " + text), CACHED)
+
+    @cached_property
+    def pieces(self) -> _Known:
+        return _Known(self._encode_piece, CACHED)
+
+    @cached_property
+    def pair_ranks(self) -> dict[int, int]:
+        """Rank of the token that two adjacent tokens make, for every pair that makes one."""
+        return {
             left << 32 | right: rank
             for rank, token in self.tokens.items()
             for i in range(1, len(token))
@@ -107,7 +124,7 @@ class ByteBpe:
     def _merge(self, raw: bytes) -> list[int]:
         """Ids after all merges.  ``after`` and ``before`` link the parts left, ``pair`` has the rank of each with its next."""
         rank_of, n = self.pair_ranks.get, len(raw)
-        parts = [self.bytes[b] for b in raw]
+        parts = [self.single_bytes[b] for b in raw]
         after, before = list(range(1, n + 1)), list(range(-1, n - 1))
         pair = [rank_of(a << 32 | b, -1) for a, b in zip(parts, parts[1:])] + [-1]
         heap = [rank << 32 | i for i, rank in enumerate(pair) if rank >= 0]
@@ -148,7 +165,6 @@ def _in_this_process(name: str, state: dict) -> ByteBpe:
     if name not in _LOADED:
         bpe = ByteBpe.__new__(ByteBpe)
         bpe.__dict__.update(state)
-        bpe._ready()
         _LOADED.clear()
         _LOADED[name] = bpe
     return _LOADED[name]

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -60,14 +60,17 @@ class FtrlModel:
         extra = self.columns + np.arange(self.dense + 1)
         return np.concatenate([features, extra]), np.concatenate([np.full(len(features), scale), dense, [1.0]])
 
-    def fit(self, rows: Iterable[tuple[np.ndarray, Sequence[float], int]], epochs: int = 3) -> FtrlModel:
-        """Learns from (features, dense inputs, label) in the order given, ``epochs`` times over."""
-        rows = [(*self._inputs(f, d), y) for f, d, y in rows]
+    def fit(self, rows: Sequence[tuple[np.ndarray, Sequence[float], int]], epochs: int = 3) -> FtrlModel:
+        """Learns from (features, dense inputs, label) in the order given, ``epochs`` times over.
+
+        Inputs are put together row by row, so the features are held once, as they come.
+        """
         z, n = np.zeros(len(self.weights)), np.zeros(len(self.weights))
         for _ in range(epochs):
-            for at, x, y in rows:
+            for features, dense, label in rows:
+                at, x = self._inputs(features, dense)
                 w = self._weights(z[at], n[at])
-                g = (probability(w @ x) - y) * x
+                g = (probability(w @ x) - label) * x
                 more = n[at] + g * g
                 z[at] += g - (np.sqrt(more) - np.sqrt(n[at])) / self.alpha * w
                 n[at] = more
