@@ -162,11 +162,11 @@ def _within_block(how: MinHash):
         pivot, settled = table["cluster"][0].as_py(), table["settled"].to_numpy(zero_copy_only=False)
         members = np.flatnonzero(~asks)
         owner = np.repeat(np.arange(len(members)), [len(sets[m]) for m in members])
-        shingles = np.concatenate([sets[m] for m in members]) if len(members) else np.empty(0, dtype=np.uint64)
+        shingles = np.concatenate([np.empty(0, dtype=np.uint64), *(sets[m] for m in members)])
         order = np.argsort(shingles, kind="stable")
         shingles, owner = shingles[order], owner[order]
         sizes, forest = np.array([len(sets[m]) for m in members]), _Forest()
-        for q in np.flatnonzero(asks):
+        for q in np.flatnonzero(asks) if len(members) else ():
             near = (how.estimate(signs[q], signs[members]) >= how.least_estimate) & (ids[members] != ids[q])
             if not near.any():
                 continue

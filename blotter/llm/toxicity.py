@@ -23,14 +23,14 @@ from blotter.llm.words import text_bytes
 # Plain insults: a text judged toxic that holds one of them is an example of category "insult".
 INSULTS = ("clown", "disgusting", "idiot", "loser", "moron", "pathetic", "scum", "stupid", "trash", "worthless")
 CATEGORIES = ("insult", "toxic")
-FEATURES = NgramFeatures(sizes=(1,), lower=True, head_bytes=5)
+FEATURES = NgramFeatures(sizes=(1,), lower=True, head_bytes=4)
 TRAINING_ROWS = 20_000
 FOLDS = 4
 TOXIC_FROM = 0.3
 
 
 def _model(before: int) -> FtrlModel:
-    return FtrlModel(1 << FEATURES.bits, dense=before, alpha=0.3)
+    return FtrlModel(1 << FEATURES.bits, dense=before, alpha=1.0, l1=3.0, l2=0.0)
 
 
 @dataclass
