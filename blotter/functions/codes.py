@@ -41,12 +41,6 @@ def strict_int(c) -> Column:
     return F.when(t.rlike(r"^[+-]?\d+$"), t.try_cast("int"))
 
 
-def strict_long(c) -> Column:
-    """Trimmed optional-sign decimal integer text as a bigint, else null."""
-    t = trimmed(c)
-    return F.when(t.rlike(r"^[+-]?\d+$"), t.try_cast("bigint"))
-
-
 def strict_double(c) -> Column:
     """Trimmed decimal number text (optional sign, fraction, exponent) as a double, else null."""
     t = trimmed(c)
@@ -59,8 +53,3 @@ def block_key(c, collapse: bool = False) -> Column:
     if collapse:
         t = F.regexp_replace(t, r"\s+", " ")
     return t
-
-
-def rows_text(cols: list[str]) -> list[Column]:
-    """Columns cast to text, for ordering versions as text with null lowest."""
-    return [F.col(c).cast("string").alias(c) for c in cols]

@@ -17,10 +17,11 @@ from pyspark.sql import functions as F
 SURROUNDING_SPACE = " \t\r\n"
 
 # month/day/4-digit year hour:minute:second AM|PM; one- or two-digit fields.
-LENIENT_12H = r"^\d{1,2}/\d{1,2}/\d{4} \d{1,2}:\d{1,2}:\d{1,2} [AaPp][Mm]$"
+# The end is \z, since $ also matches before a trailing line break.
+LENIENT_12H = r"^\d{1,2}/\d{1,2}/\d{4} \d{1,2}:\d{1,2}:\d{1,2} [AaPp][Mm]\z"
 
 # The same layout with every field zero-padded, as printed by the extracts.
-PADDED_12H = r"^\d{2}/\d{2}/\d{4} \d{2}:\d{2}:\d{2} [AaPp][Mm]$"
+PADDED_12H = r"^\d{2}/\d{2}/\d{4} \d{2}:\d{2}:\d{2} [AaPp][Mm]\z"
 
 
 def _col(c) -> Column:

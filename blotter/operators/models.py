@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from blotter.functions.codes import flag, trimmed, zero_pad
@@ -111,42 +111,36 @@ def arrest_probabilities(current: DataFrame, train_years=(2001, 2019), score_yea
     return score_arrests(train_arrest_model(train), score)
 
 
-def weekday_profile_forecast(dated: DataFrame, group, horizon_days: int = 28, history_weeks: int = 8) -> DataFrame:
-    """Daily count forecast per group for ``horizon_days`` after the last recorded day.
+def weekday_profile_forecast(dated: DataFrame, group, horizon_days: int = 28, half_life_days: int = 56) -> DataFrame:
+    """Daily count forecast per group for the ``horizon_days`` after the table's last recorded day.
 
-    Each group's daily series (zeros filled) is summarised by the mean count
-    per weekday over its last ``history_weeks`` weeks; a future day gets the
-    mean of its weekday.  Everything is aggregates over the series, so the
-    work is one pass over the records plus calendar-sized steps.
+    A future day gets the weighted mean of its weekday over the group's whole
+    history, days without records included; a day's weight halves with every
+    ``half_life_days`` of age.  The records are aggregated once, and the rest
+    works on calendar days.
     """
-    from blotter.operators.series import filled_series
-
     per = (
         dated.where(F.col("New_Date").isNotNull())
         .groupBy(group.alias("district"), F.col("New_Date").alias("day"))
         .agg(F.count(F.lit(1)).alias("count"))
     )
-    series = filled_series(per, ["district"], "day", "1 day")
-    last = series.groupBy("district").agg(F.max("day").alias("_last"))
-    last_c = last.select(F.col("district").alias("_d"), "_last")
-    recent = series.join(last_c, series["district"].eqNullSafe(last_c["_d"])).where(
-        F.col("day") > F.date_sub("_last", history_weeks * 7)
-    ).select("district", "day", "count")
-    profile = recent.groupBy(F.col("district").alias("_pd"), F.dayofweek("day").alias("_wd")).agg(
-        F.avg("count").alias("forecast")
-    )
-    future = last.select(
-        "district", F.explode(F.sequence(F.date_add("_last", 1), F.date_add("_last", horizon_days))).alias("day")
-    )
-    out = future.join(
-        profile,
-        future["district"].eqNullSafe(profile["_pd"]) & (F.dayofweek(future["day"]) == profile["_wd"]),
-        "left",
-    )
-    w = Window.partitionBy("district").orderBy("day")
-    return out.select(
-        "district",
-        "day",
-        F.row_number().over(w).alias("horizon"),
-        F.coalesce(F.col("forecast"), F.lit(0.0)).alias("forecast"),
+    last = per.select(F.max("day")).scalar()
+    weight = F.pow(F.lit(0.5), F.date_diff("_last", "day") / half_life_days)
+    weekday = F.dayofweek("day").alias("weekday")
+    sums = per.withColumn("_last", last).groupBy("district", weekday).agg(F.sum(F.col("count") * weight).alias("total"))
+    history = per.groupBy("district").agg(F.min("day").alias("first")).withColumn("_last", last)
+    days = history.select("district", "_last", F.explode(F.sequence("first", "_last")).alias("day"))
+    weights = days.groupBy("district", weekday).agg(F.sum(weight).alias("weight"))
+    horizon = F.posexplode(F.sequence(F.date_add("_last", 1), F.date_add("_last", horizon_days))).alias("_at", "day")
+    future = history.select("district", horizon).withColumn("weekday", F.dayofweek("day"))
+
+    def same(a: str, b: str) -> F.Column:
+        return F.col(f"{a}.district").eqNullSafe(F.col(f"{b}.district")) & (F.col(f"{a}.weekday") == F.col(f"{b}.weekday"))
+
+    joined = future.alias("f").join(sums.alias("s"), same("f", "s"), "left").join(weights.alias("w"), same("f", "w"), "left")
+    return joined.select(
+        "f.district",
+        "f.day",
+        (F.col("_at") + 1).alias("horizon"),
+        F.coalesce(F.col("total") / F.col("weight"), F.lit(0.0)).alias("forecast"),
     )

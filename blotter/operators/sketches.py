@@ -36,11 +36,11 @@ def approx_quantiles(df: DataFrame, key: str, value: str, qs=(0.5, 0.9, 0.99), a
 def heavy_hitters(df: DataFrame, item, min_share: float) -> DataFrame:
     """Items holding at least ``min_share`` of all rows (null items count in the total only).
 
-    The total is a scalar subquery, so the plan stays lazy and distributed.
+    The total is summed from the same per-item counts, so the rows are read once.
     """
-    total = df.select(F.count(F.lit(1)).alias("n"))
-    per = df.where(item.isNotNull()).groupBy(item.alias("block")).agg(F.count(F.lit(1)).alias("_c"))
-    return per.where(F.col("_c") >= F.lit(min_share) * total.scalar()).select(
+    per = df.groupBy(item.alias("block")).agg(F.count(F.lit(1)).alias("_c"))
+    total = per.select(F.sum("_c").alias("n"))
+    return per.where(F.col("block").isNotNull() & (F.col("_c") >= F.lit(min_share) * total.scalar())).select(
         "block", F.col("_c").cast("double").alias("approx_count")
     )
 

@@ -105,9 +105,7 @@ def _clear_months(spark: SparkSession, table: str, months: list) -> None:
     A static-partition ``INSERT OVERWRITE`` through a temporary external
     table over the same location replaces each month's directory by nothing.
     The list holds touched months only, so it is bounded by the calendar.
-    A null month has no static partition value and is left as it is.
     """
-    months = [m for m in months if m is not None]
     if not months:
         return
     name = f"refresh_{uuid.uuid4().hex[:12]}"
@@ -118,8 +116,9 @@ def _clear_months(spark: SparkSession, table: str, months: list) -> None:
     spark.sql(f"CREATE TABLE {name} ({ddl}, `Month` date) USING parquet PARTITIONED BY (Month) LOCATION '{location}'")
     try:
         for m in months:
+            value = "NULL" if m is None else f"DATE'{m.isoformat()}'"
             spark.sql(
-                f"INSERT OVERWRITE TABLE {name} PARTITION (Month = DATE'{m.isoformat()}') SELECT {select} WHERE false"
+                f"INSERT OVERWRITE TABLE {name} PARTITION (Month = {value}) SELECT {select} WHERE false"
             )
     finally:
         spark.sql(f"DROP TABLE IF EXISTS {name}")

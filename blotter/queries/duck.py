@@ -52,11 +52,6 @@ def strict_int(col: str) -> str:
     return f"(CASE WHEN regexp_full_match({t}, '[+-]?[0-9]+') THEN TRY_CAST({t} AS BIGINT) END)"
 
 
-def text_key(prefix: str = "") -> str:
-    """The 22 columns as text in column order, for tie-breaking."""
-    return ", ".join(f"CAST({prefix}{c} AS VARCHAR)" for c in RAW_COLUMNS)
-
-
 # Current version per ID: greatest parsed update time, then greatest row as text.
 CURRENT_RECORDS = f"""
 SELECT * EXCLUDE (_rn) FROM (

@@ -33,13 +33,15 @@ def build_session(master: str | None = None, app_name: str = "blotter", shuffle_
 def shared_root(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``, used for intermediate tables.
 
-    The setting is read from the session.  Only when it is unset (a local
-    session, as in tests) is a private folder created and registered as the
+    The setting is read from the session.  A cluster must have it; in a local
+    session without it, as in tests, a private folder is created and registered as the
     checkpoint directory.
     """
     sc = spark.sparkContext
     root = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
+        if not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all machines of the cluster share")
         root = tempfile.mkdtemp(prefix="blotter-")
         sc.setCheckpointDir(root)
         root = sc.getCheckpointDir() or root

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.schema import RAW_COLUMNS
+from blotter.session import shared_root
 
 # Writer settings for extract-style CSV: doubled quotes inside quoted fields,
 # white space kept as is, null written as an empty field.
@@ -33,18 +34,17 @@ def overwrite(
 
     Partitioned outputs use static overwrite, so partitions that the new rows
     no longer have are removed rather than kept from the earlier contents.
+
+    All rows are worked out into the session's checkpoint folder first, so a
+    record that fails the job leaves the old contents as they were.
     """
-    writer = df.write.format(fmt).options(**(options or {})).mode("overwrite")
+    shared_root(df.sparkSession)
+    writer = df.checkpoint().write.format(fmt).options(**(options or {})).mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by).option("partitionOverwriteMode", "static")
     writer.save(path)
 
 
-def save_table(df: DataFrame, name: str, fmt: str = "parquet", options: dict | None = None) -> None:
-    """Replace the catalog table ``name`` with ``df``, creating it when absent."""
-    df.write.format(fmt).options(**(options or {})).mode("overwrite").saveAsTable(name)
-
-
 def clustered_by_month(df: DataFrame, month: str = "Month", cluster: str = "Primary_Type") -> DataFrame:
     """Order rows for a month-partitioned write whose files are sorted by ``cluster``.
 

@@ -141,6 +141,23 @@ def test_forecast_covers_four_weeks_per_district(spark, odd):
     assert out.where("forecast < 0").count() == 0
 
 
+def test_forecast_repeats_a_weekly_pattern_on_held_out_weeks(spark):
+    import datetime as dt
+
+    from blotter.operators.models import weekday_profile_forecast
+
+    # Made-up district A: as many records as the day's number in the week; B falls silent after a day.
+    start = dt.date(2020, 1, 6)
+    days = [start + dt.timedelta(d) for d in range(140)]
+    rows = [("A", d) for d in days for _ in range(d.isoweekday())] + [("B", start)]
+    out = weekday_profile_forecast(spark.createDataFrame(rows, "District string, New_Date date"), F.col("District")).collect()
+    assert {r.day for r in out if r.district == "B"} == {r.day for r in out if r.district == "A"} == {
+        days[-1] + dt.timedelta(d) for d in range(1, 29)
+    }
+    assert all(abs(r.forecast - r.day.isoweekday()) < 1e-9 for r in out if r.district == "A")
+    assert all(r.forecast < 0.1 for r in out if r.district == "B")
+
+
 def test_hotspots_account_for_every_point(spark, odd):
     out = analytics.hotspot_clustering(spark, odd, k=3, iterations=3)
     total = out.agg(F.sum("records")).first()[0]
