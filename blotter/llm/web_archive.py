@@ -116,7 +116,11 @@ def _parse(record: str) -> dict:
     revisit = fields["WARC-Type"] == "revisit"
     if not revisit and len(payload) != length:
         raise ValueError(f"record {fields['WARC-Record-ID']} holds {len(payload)} of {length} payload bytes")
-    key = lambda name: int(k) if (k := fields.get(name, "")[len("<urn:page:") : -1]) else None
+
+    def key(name: str) -> int | None:
+        number = fields.get(name, "").removeprefix("<urn:page:").removesuffix(">")
+        return int(number) if number else None
+
     return {
         "page_id": key("WARC-Record-ID"),
         "url": fields["WARC-Target-URI"],

@@ -136,7 +136,10 @@ def test_fingerprints_of_a_table(spark, scratch):
     rows = [(5, "abcdé", None, 0, None), (9, None, None, 0, None), (7, "xyz" * 9, None, 0, None), (None, "lone", None, 0, None)]
     spark.createDataFrame(rows, SCHEMA).write.parquet(f"{scratch}/documents.parquet")
     found = {r.doc_id: r for r in fingerprints.document_fingerprints(spark, scratch).collect()}
-    sha = lambda s: hashlib.sha256(s.encode()).hexdigest()
+
+    def sha(s):
+        return hashlib.sha256(s.encode()).hexdigest()
+
     assert {i: r.edited_sha256 for i, r in found.items()} == {5: sha("abcxy"), 7: sha("xyz" * 4 + "xy"), 9: sha(""), None: sha("lo")}
     assert found[9].near_edited == 1 and found[9].fingerprint == found[9].edited_fingerprint == ""
 

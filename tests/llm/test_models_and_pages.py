@@ -99,7 +99,10 @@ def test_archive_round_trip(spark, scratch):
     archive = web_archive.write_archive(spark.createDataFrame(pages, "page_id long, url string, html string"), f"{scratch}/archive")
     rows = web_archive.capture_index(web_archive.read_archive(spark, archive), 3).collect()
     assert [(r.url_key, r.page_id or 0) for r in rows] == sorted((r.url_key, r.page_id or 0) for r in rows)
-    digest = lambda t: base64.b32encode(hashlib.sha1((t or "").encode()).digest()).decode()
+
+    def digest(t):
+        return base64.b32encode(hashlib.sha1((t or "").encode()).digest()).decode()
+
     first = {1: None, 2: None, 3: 1, 4: 2, 5: None, None: None}
     assert {r.page_id: (r.payload_bytes, r.payload_digest, r.record_type, r.refers_to) for r in rows} == {
         i: (len((t or "").encode()), digest(t), "revisit" if first[i] else "response", first[i]) for i, _, t in pages
