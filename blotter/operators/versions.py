@@ -1,36 +1,29 @@
 """Record versions: exact repeats, current versions, change-feed merges and version history.
 
-Picking "the best row per ID" is written as ``max_by(row, key)``: an ordinary
-hash aggregate with a map-side partial step, so an ID with very many rows is
-reduced in every task before the shuffle, and no per-ID sort or buffer is
-needed.  The key is kept compact so the aggregate stays in generated code:
-the ordering fields, then the 22 columns folded into one text value whose
-byte order is the column-by-column text order with null lowest.
+Picking "the best row per ID" is written as the maximum of one struct: the
+ordering fields first, then the 22 columns as text.  The struct is both the
+sort key and the row, so each row travels through the shuffle once, and the
+maximum has a map-side partial step, so an ID with very many rows is reduced
+in every task before it.  Structs compare field by field with null lowest.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from blotter.functions.datetimes import rank_time_12h
-from blotter.schema import RAW_COLUMNS
+from blotter.schema import RAW_COLUMNS, RAW_FIELDS
 
-# Field separator and non-null marker of the folded text key.  The separator
-# sorts below every character and the marker below every printable one, so
-# comparing folded keys compares the fields in order, null lowest.
-_SEP = "\u0000"
-_PRESENT = "\u0001"
 
+def _texts() -> F.Column:
+    """The row as a struct of its texts."""
+    return F.struct(*[F.col(c).cast("string").alias(c) for c in RAW_COLUMNS])
 
-def text_key(cols: list[str] = RAW_COLUMNS) -> F.Column:
-    """The columns as one text value ordering like the tuple of their texts (null lowest)."""
-    parts = [F.coalesce(F.concat(F.lit(_PRESENT), F.col(c).cast("string")), F.lit("")) for c in cols]
-    return F.concat_ws(_SEP, *parts)
 
-
-def _row() -> F.Column:
-    return F.struct(*[F.col(c) for c in RAW_COLUMNS])
+def row_columns(texts: str) -> list[F.Column]:
+    """The 22 columns with their own types, from the struct of texts named ``texts``."""
+    return [F.col(f"{texts}.{c}").cast(t).alias(c) for c, t in RAW_FIELDS]
 
 
 def dedupe_exact(df: DataFrame, name: str = "copies") -> DataFrame:
@@ -45,17 +38,13 @@ def latest_per_id(df: DataFrame, versions: str | None = "versions") -> DataFrame
     repeats tie and collapse to one row.  ``versions`` counts the input rows
     of the ID (left out when ``versions`` is None).
     """
-    key = F.struct(rank_time_12h("Updated_On").alias("_t"), text_key().alias("_txt"))
-    aggs = [F.max_by(_row(), key).alias("_best")]
-    if versions:
-        aggs.append(F.count(F.lit(1)).alias(versions))
-    out = df.groupBy("ID").agg(*aggs)
-    cols = [F.col(f"_best.{c}").alias(c) for c in RAW_COLUMNS]
-    return out.select(*cols, *([versions] if versions else []))
+    best = F.max(F.struct(rank_time_12h("Updated_On").alias("_t"), _texts().alias("row"))).alias("_best")
+    counted = [F.count(F.lit(1)).alias(versions)] if versions else []
+    return df.groupBy("ID").agg(best, *counted).select(*row_columns("_best.row"), *([versions] if versions else []))
 
 
-def _merge_key(src_rank: F.Column) -> F.Column:
-    """Ordering of a merge candidate.
+def _merge_key(src_rank: int) -> F.Column:
+    """Ordering of a merge candidate, with its row as the last field.
 
     Parsed ``Updated_On`` first; on equal times the stored row (``src_rank``
     1) beats any revision (0), so a revision applies only when strictly newer.
@@ -64,39 +53,38 @@ def _merge_key(src_rank: F.Column) -> F.Column:
     """
     return F.struct(
         rank_time_12h("Updated_On").alias("_t"),
-        src_rank.alias("_src"),
+        F.lit(src_rank).alias("_src"),
         F.col("received_at").alias("_rcv"),
         F.when(F.col("change_kind") == "delete", 1).otherwise(0).alias("_del"),
-        text_key().alias("_txt"),
+        _texts().alias("row"),
     )
 
 
-def candidate() -> F.Column:
-    """What a merge keeps of a candidate: its ordering facts, kind and row."""
-    return F.struct(
-        F.col("_key._src").alias("_src"),
-        F.col("_key._rcv").alias("_rcv"),
-        F.col("change_kind").alias("_kind"),
-        _row().alias("row"),
-    )
+def stored_candidates(current: DataFrame) -> DataFrame:
+    """Stored rows as (ID, merge key)."""
+    arrived = current.withColumns({"received_at": F.lit(None).cast("timestamp_ntz"), "change_kind": F.lit("upsert")})
+    return arrived.select("ID", _merge_key(1).alias("_key"))
+
+
+def feed_candidates(feed: DataFrame) -> DataFrame:
+    """Feed rows as (ID, merge key)."""
+    return feed.select("ID", _merge_key(0).alias("_key"))
 
 
-def merge_candidates(current: DataFrame, feed: DataFrame) -> DataFrame:
-    """Stored rows and feed rows in one frame with their merge ordering key."""
-    base = current.select(
-        F.lit(None).cast("timestamp_ntz").alias("received_at"), F.lit("upsert").alias("change_kind"), *RAW_COLUMNS
-    ).withColumn("_key", _merge_key(F.lit(1)))
-    rev = feed.select("received_at", "change_kind", *RAW_COLUMNS).withColumn("_key", _merge_key(F.lit(0)))
-    return base.unionByName(rev)
+def greatest_per_id(candidates: DataFrame) -> DataFrame:
+    """The winning candidate of every ID."""
+    return candidates.groupBy("ID").agg(F.max("_key").alias("_key"))
+
+
+def is_deleted(key: str = "_key") -> F.Column:
+    """Whether the candidate is a delete of the feed."""
+    return F.col(f"{key}._del") == 1
 
 
 def merge_winners(current: DataFrame, feed: DataFrame) -> DataFrame:
-    """Per ID: the winning candidate ``_win`` and the stored row before the merge ``_old`` (or null)."""
-    cands = merge_candidates(current, feed)
-    return cands.groupBy("ID").agg(
-        F.max_by(candidate(), F.col("_key")).alias("_win"),
-        F.max_by(F.when(F.col("_key._src") == 1, _row()), F.col("_key._src")).alias("_old"),
-    )
+    """The winning candidate of every ID that the feed names; other stored rows aren't touched."""
+    stored = current.join(feed.select("ID").distinct(), "ID", "left_semi")
+    return greatest_per_id(stored_candidates(stored).unionByName(feed_candidates(feed)))
 
 
 def apply_revisions(current: DataFrame, feed: DataFrame) -> DataFrame:
@@ -105,23 +93,22 @@ def apply_revisions(current: DataFrame, feed: DataFrame) -> DataFrame:
     A newer revision replaces its record, a newer delete removes it, a
     revision of an unknown ID is inserted, and revisions that are not newer
     than the stored row are ignored.  The result is the same for any order
-    or repetition of the feed rows, since the winner is a maximum.
+    or repetition of the feed rows, since the winner is a maximum.  Records
+    that the feed does not name pass through as they are.
     """
-    w = merge_winners(current, feed)
-    kept = w.where(~((F.col("_win._src") == 0) & (F.col("_win._kind") == "delete")))
-    return kept.select(*[F.col(f"_win.row.{c}").alias(c) for c in RAW_COLUMNS])
+    others = current.join(feed.select("ID").distinct(), "ID", "left_anti").select(*RAW_COLUMNS)
+    return others.unionByName(merge_winners(current, feed).where(~is_deleted()).select(*row_columns("_key.row")))
 
 
 def deleted_by_feed(current: DataFrame, feed: DataFrame) -> DataFrame:
     """Records present before the merge and removed by it, with the delete that removed them."""
-    w = merge_winners(current, feed)
-    gone = w.where(F.col("_old").isNotNull() & (F.col("_win._src") == 0) & (F.col("_win._kind") == "delete"))
-    return gone.select(
+    gone = merge_winners(current, feed).where(is_deleted())
+    return current.select("ID", "Case_Number", "Primary_Type").join(gone, "ID").select(
         "ID",
-        F.col("_old.Case_Number").alias("Case_Number"),
-        F.col("_old.Primary_Type").alias("Primary_Type"),
-        F.col("_win.row.Updated_On").alias("deleted_update"),
-        F.col("_win._rcv").alias("received_at"),
+        "Case_Number",
+        "Primary_Type",
+        F.col("_key.row.Updated_On").alias("deleted_update"),
+        F.col("_key._rcv").alias("received_at"),
     )
 
 
@@ -141,26 +128,32 @@ def stale_revisions(current: DataFrame, feed: DataFrame) -> DataFrame:
     )
 
 
-def versions_of(base: DataFrame, feed: DataFrame) -> DataFrame:
+def versions_of(base: DataFrame, feed: DataFrame, columns: tuple[str, ...] = ("Primary_Type", "Arrest", "IUCR")) -> DataFrame:
     """One version per ID and parsed ``Updated_On`` from stored rows and feed rows.
 
     Rows whose ``Updated_On`` does not parse are left out.  When several rows
     share an ID and time, a stored row beats a revision, then the later
     arrival, then a delete, then the greater row as text.  Columns: ID,
-    valid_from, is_deleted, Primary_Type, Arrest, IUCR.
+    valid_from, is_deleted and the text ``columns`` of the chosen row.
     """
-    cands = merge_candidates(base, feed).where(F.col("_key._t").isNotNull())
-    best = cands.groupBy("ID", F.col("_key._t").alias("valid_from")).agg(
-        F.max_by(candidate(), F.col("_key")).alias("_v")
-    )
-    return best.select(
-        "ID",
-        "valid_from",
-        ((F.col("_v._src") == 0) & (F.col("_v._kind") == "delete")).alias("is_deleted"),
-        F.col("_v.row.Primary_Type").alias("Primary_Type"),
-        F.col("_v.row.Arrest").alias("Arrest"),
-        F.col("_v.row.IUCR").alias("IUCR"),
-    )
+    candidates = stored_candidates(base).unionByName(feed_candidates(feed)).where("_key._t is not null")
+    best = candidates.groupBy("ID", F.col("_key._t").alias("valid_from")).agg(F.max("_key").alias("_key"))
+    return best.select("ID", "valid_from", is_deleted().alias("is_deleted"), *[F.col(f"_key.row.{c}") for c in columns])
+
+
+def standing_at_month_ends(versions: DataFrame) -> DataFrame:
+    """The versions that stood at the end of some month, with the months they stood in.
+
+    ``first_month`` is the month a version began in, ``next_month`` that in
+    which the ID's next version replaced it (null for the last).  Only the
+    last version an ID got in a month can stand at its end; the others go
+    first, which leaves an ID at most one row a month for the window.
+    """
+    month = F.trunc(F.col("valid_from").cast("date"), "month")
+    rest = F.struct("valid_from", *[c for c in versions.columns if c not in ("ID", "valid_from")])
+    last = versions.groupBy("ID", month.alias("first_month")).agg(F.max(rest).alias("_last"))
+    following = F.lead("first_month").over(Window.partitionBy("ID").orderBy("first_month"))
+    return last.select("ID", "first_month", following.alias("next_month"), "_last.*")
 
 
 def with_validity(versions: DataFrame) -> DataFrame:

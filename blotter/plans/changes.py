@@ -71,9 +71,9 @@ def incremental_month_refresh(
     write_month_partitioned(with_dates(current), table)
     stored = read_dated(spark, table)
 
-    w = V.merge_winners(stored.select(*RAW_COLUMNS), feed).where(F.col("_win._src") == 0)
-    changed = w.select("ID")
-    upserts = w.where(F.col("_win._kind") != "delete").select(*[F.col(f"_win.row.{c}").alias(c) for c in RAW_COLUMNS])
+    applied = V.merge_winners(stored.select(*RAW_COLUMNS), feed).where("_key._src = 0")
+    changed = applied.select("ID")
+    upserts = applied.where(~V.is_deleted()).select(*V.row_columns("_key.row"))
     new_rows = with_dates(upserts)
     old_rows = stored.join(changed, "ID", "left_semi")
     touched = _months(old_rows).unionByName(_months(new_rows)).distinct()

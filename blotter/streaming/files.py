@@ -16,19 +16,13 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
-def completed_versions(spark: SparkSession, folder: str, prefix: str = "v=") -> list[int]:
-    """Numbers of the version folders ``<folder>/<prefix><n>`` whose write completed (``_SUCCESS``)."""
-    p, fs = _fs(spark, folder)
-    if not fs.exists(p):
-        return []
-    out = []
-    for st in fs.listStatus(p):
-        name = st.getPath().getName()
-        if st.isDirectory() and name.startswith(prefix):
-            try:
-                n = int(name[len(prefix):])
-            except ValueError:
-                continue
-            if fs.exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
-                out.append(n)
-    return sorted(out)
+def latest_version(spark: SparkSession, folder: str, before: int | None = None) -> int | None:
+    """Number of the newest version folder ``<folder>/v=<n>`` (n below ``before``) whose write completed, if any.
+
+    The folder is listed once; only the newest versions are looked into.
+    """
+    path, fs = _fs(spark, folder)
+    names = [s.getPath().getName() for s in fs.listStatus(path)] if fs.exists(path) else []
+    numbers = sorted((int(n[2:]) for n in names if n.startswith("v=") and n[2:].isdigit()), reverse=True)
+    candidates = (n for n in numbers if before is None or n < before)
+    return next((n for n in candidates if exists(spark, f"{folder}/v={n}/_SUCCESS")), None)
