@@ -12,8 +12,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from blotter.functions.datetimes import rank_time_12h
+from blotter.functions.codes import flag
+from blotter.functions.datetimes import day_of, month_of, rank_time_12h, try_parse_12h
 from blotter.schema import RAW_COLUMNS, RAW_FIELDS
+from blotter.session import shared_root
 
 
 def _texts() -> F.Column:
@@ -196,3 +198,58 @@ def extend_history(stored: DataFrame, base_new: DataFrame, feed: DataFrame) -> D
     resequenced = with_validity(old_touched.unionByName(new_only))
     untouched = stored.join(touched, "ID", "left_anti")
     return untouched.unionByName(resequenced)
+
+
+def counts_as_known(versions: DataFrame) -> DataFrame:
+    """Records and arrests per incident month as they stood at the end of each month that brought versions.
+
+    ``versions`` has ``Date``, ``Arrest`` and ``is_deleted``.  Versions are
+    counted per month of the incident and months they stood in; what follows
+    works on that table, whose size the calendar bounds.
+    """
+    standing = standing_at_month_ends(versions)
+    month = F.when(~F.col("is_deleted"), month_of(day_of(try_parse_12h("Date"))))
+    shared_root(versions.sparkSession)
+    spans = standing.groupBy(month.alias("Month"), "first_month", "next_month").agg(
+        F.count(F.lit(1)).alias("records"), F.count_if(F.coalesce(flag("Arrest"), F.lit(False))).alias("arrests")
+    ).checkpoint()
+    dated = spans.where("Month is not null")
+    begun = dated.select("Month", F.col("first_month").alias("since"), "records", "arrests")
+    ended = dated.where("next_month is not null").select("Month", "next_month", -F.col("records"), -F.col("arrests"))
+    changes = begun.union(ended).groupBy("Month", "since").agg(F.sum("records").alias("records"), F.sum("arrests").alias("arrests"))
+    order = Window.partitionBy("Month").orderBy("since")
+    known = changes.select(
+        "Month",
+        "since",
+        F.add_months(F.lead("since").over(order), -1).alias("until"),
+        F.sum("records").over(order).alias("records"),
+        F.sum("arrests").over(order).alias("arrests"),
+    )
+    ends = spans.select(F.col("first_month").alias("known")).distinct()
+    last = F.coalesce("until", spans.select(F.max("first_month")).scalar())
+    every = known.where("records > 0").withColumn("known", F.explode(F.sequence("since", last, F.expr("interval 1 month"))))
+    return every.join(ends, "known").select(F.last_day("known").alias("as_of"), "Month", "records", "arrests")
+
+
+def change_report(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Per column: values of records in both tables that are the same, changed, filled or cleared.
+
+    Both tables have one row per ID.  The row of ``ID`` counts the records
+    themselves: in both tables, only in the new one, only in the old one.
+    """
+    before, after = (t.select(F.struct(*RAW_COLUMNS).alias(n)) for t, n in ((old, "old"), (new, "new")))
+    both = before.join(after, F.col("old.ID") == F.col("new.ID"), "full_outer")
+    matched = F.col("old.ID").isNotNull() & F.col("new.ID").isNotNull()
+
+    def counts(c: str) -> F.Column:
+        was, now = F.col(f"old.{c}"), F.col(f"new.{c}")
+        among = F.lit(True) if c == "ID" else matched
+        return F.struct(
+            F.lit(c).alias("column_name"),
+            F.count_if(matched & was.eqNullSafe(now)).alias("same"),
+            F.count_if(matched & (was != now)).alias("changed"),
+            F.count_if(among & was.isNull() & now.isNotNull()).alias("filled"),
+            F.count_if(among & was.isNotNull() & now.isNull()).alias("cleared"),
+        )
+
+    return both.agg(F.array(*[counts(c) for c in RAW_COLUMNS]).alias("r")).select(F.inline("r"))

@@ -173,3 +173,42 @@ def incremental_month_refresh(spark: SparkSession, root: str) -> DataFrame:
     """The month-partitioned table after merging the feed, rewriting only the months that changed."""
     folder = run_folder(spark, "incremental")
     return plans.incremental_month_refresh(spark, current(spark, root), revisions(spark, root), folder)
+
+
+def refresh_change_report(spark: SparkSession, root: str) -> DataFrame:
+    """What the feed's merge changes in the current table, column by column."""
+    path = f"{run_folder(spark, 'before')}/current"
+    current(spark, root).write.parquet(path)
+    before = spark.read.parquet(path)
+    return V.change_report(before, V.apply_revisions(before, revisions(spark, root)))
+
+
+REFRESH_CHANGE_REPORT_SQL = f"""
+WITH old AS ({duck.CURRENT_RECORDS}), new AS ({APPLY_REVISIONS_SQL})
+SELECT 'ID' AS column_name, count(*) FILTER (WHERE o.ID = n.ID) AS same, 0 AS changed,
+  count(*) FILTER (WHERE o.ID IS NULL) AS filled, count(*) FILTER (WHERE n.ID IS NULL) AS cleared
+FROM old o FULL JOIN new n ON o.ID = n.ID
+""" + "".join(
+    f"""UNION ALL SELECT '{c}', count(*) FILTER (WHERE o.{c} IS NOT DISTINCT FROM n.{c}), count(*) FILTER (WHERE o.{c} <> n.{c}),
+  count(*) FILTER (WHERE o.{c} IS NULL AND n.{c} IS NOT NULL), count(*) FILTER (WHERE o.{c} IS NOT NULL AND n.{c} IS NULL)
+FROM old o JOIN new n ON o.ID = n.ID
+"""
+    for c in RAW_COLUMNS[1:]
+)
+
+
+def monthly_counts_as_known(spark: SparkSession, root: str) -> DataFrame:
+    """Records and arrests per incident month as the table stood at each later month end."""
+    versions = V.versions_of(incidents(spark, root), revisions(spark, root), ("Date", "Arrest"))
+    return V.counts_as_known(versions)
+
+
+MONTHLY_COUNTS_AS_KNOWN_SQL = f"""
+WITH {VERSIONS_CTE},
+spans AS (SELECT *, lead(valid_from) OVER (PARTITION BY ID ORDER BY valid_from) AS valid_to FROM versions),
+ends AS (SELECT DISTINCT date_trunc('month', valid_from) + INTERVAL 1 MONTH AS following FROM versions)
+SELECT CAST(following - INTERVAL 1 DAY AS DATE) AS as_of, {duck.month()} AS Month, count(*) AS records,
+  count(*) FILTER (WHERE {duck.flag('Arrest')}) AS arrests
+FROM ends JOIN spans ON valid_from < following AND (valid_to IS NULL OR valid_to >= following)
+WHERE NOT is_deleted AND {duck.parsed('Date')} IS NOT NULL GROUP BY 1, 2
+"""

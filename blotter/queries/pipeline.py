@@ -24,9 +24,9 @@ from blotter.queries.sources import incidents, lookup
 from blotter.schema import RAW_COLUMNS, RAW_SCHEMA
 from blotter.session import run_folder
 from blotter.sinks.writers import export_yearly_csv as write_yearly_csv
-from blotter.sinks.writers import overwrite
+from blotter.sinks.writers import overwrite, publish_staged
 from blotter.sources.extracts import EXTRACT_READ_OPTIONS
-from blotter.sources.tables import read_dated, read_table
+from blotter.sources.tables import read_dated, read_table, scan_table_by_parts
 
 _RAW = ", ".join(RAW_COLUMNS)
 
@@ -94,10 +94,36 @@ SELECT 'day', strftime({duck.day()}, '%Y-%m-%d'), count(*) FROM incident_records
 """
 
 
+# CSV with ';' and a header line; quoted fields keep line breaks and spaces, and \N marks a null.
+CSV_STORE_OPTIONS = {
+    "header": "true",
+    "sep": ";",
+    "quote": '"',
+    "escape": '"',
+    "quoteAll": "true",
+    "multiLine": "true",
+    "nullValue": "\\N",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
+
+
+def publish_summaries_to_store(
+    spark: SparkSession, root: str, fmt: str = "csv", options: dict[str, str] = CSV_STORE_OPTIONS
+) -> DataFrame:
+    """Both summaries of the partitioned table, named by catalog, schema and table, written to two named CSV tables."""
+    folder = run_folder(spark, "store")
+    run = folder.rsplit("-", 1)[-1]
+    publish_staged(spark, with_dates(incidents(spark, root)), folder, f"incidents_{run}")
+    source = scan_table_by_parts(spark, "spark_catalog", spark.catalog.currentDatabase(), f"incidents_{run}")
+    outputs = refresh.SummaryOutputs(f"type_counts_{run}", f"daily_counts_{run}", fmt, as_tables=True, options=options)
+    return refresh.summary_job(spark, source, outputs)
+
+
 def standalone_type_count(spark: SparkSession, root: str) -> DataFrame:
     """Per-type counts of a raw table named at run time, published through a staging location."""
     incidents(spark, root).createOrReplaceTempView("incident_records")
-    return refresh.standalone_type_count(spark, "incident_records", run_folder(spark, "standalone"), "total_crimes")
+    return refresh.standalone_type_count(spark, "incident_records", run_folder(spark, "standalone"), "records_per_type")
 
 
 def month_range_scan(spark: SparkSession, root: str, first: str = "2012-03-01", last: str = "2012-05-01") -> DataFrame:
@@ -119,10 +145,10 @@ WHERE Month BETWEEN DATE '2012-03-01' AND DATE '2012-05-01'
 
 
 def type_filter_scan(spark: SparkSession, root: str, types: tuple[str, ...] = ("HOMICIDE", "ARSON")) -> DataFrame:
-    """Records of the chosen offense types (exact match); the filter is pushed into the Parquet scan."""
-    return incidents(spark, root).where(F.col("Primary_Type").isin(*types)).select(
-        "ID", "Case_Number", "Date", "Primary_Type", "Block"
-    )
+    """Records of the chosen offense types (exact match), read from the table whose files are sorted by type."""
+    path = f"{run_folder(spark, 'type_scan')}/t"
+    stored = refresh.build_partitioned_table(with_dates(incidents(spark, root)), path)
+    return stored.where(F.col("Primary_Type").isin(*types)).select("ID", "Case_Number", "Date", "Primary_Type", "Block")
 
 
 TYPE_FILTER_SCAN_SQL = (

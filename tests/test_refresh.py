@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from blotter.operators.counts import count_by
 from blotter.plans import refresh
+from blotter.queries.pipeline import CSV_STORE_OPTIONS
 from blotter.schema import DATED_COLUMNS, RAW_COLUMNS
 from blotter.sinks.writers import publish_staged
 
@@ -184,3 +185,36 @@ def test_tables_by_name_parts_and_parameter(spark, scratch):
     assert got == 7
     dated = refresh.build_dated_table(spark, "incidents_by_name", f"{scratch}/dated")
     assert dated.columns == DATED_COLUMNS and dated.count() == 7
+
+
+def test_store_keeps_odd_types_apart(spark, scratch):
+    # Made-up types that a careless CSV writer would merge, cut or split.
+    types = [None, "", " a ", "a", 'x;"y"', "a\nb", "a\r\nb", "ÄÖ", '"']
+    spark.createDataFrame([(t, None) for t in types], "Primary_Type string, New_Date date").createOrReplaceTempView("odd_types")
+    name = os.path.basename(scratch).replace("-", "_")
+    outputs = refresh.SummaryOutputs(f"t_{name}", f"d_{name}", "csv", as_tables=True, options=CSV_STORE_OPTIONS)
+    for _ in range(2):
+        stored = refresh.summary_job(spark, "odd_types", outputs)
+        assert {r["key"]: r["count"] for r in stored.where("summary = 'type'").collect()} == dict.fromkeys(types, 1)
+        assert [tuple(r) for r in stored.where("summary = 'day'").collect()] == [("day", None, len(types))]
+
+
+def test_failed_refresh_leaves_all_tables_and_can_be_repeated(spark, scratch):
+    good = _write(f"{scratch}/in", "incidents_2020.csv", EDGE_CSV)
+    # A made-up record of an impossible day.
+    bad = _write(f"{scratch}/in", "incidents_2021.csv", "9,C9,02/30/2021 01:00:00 AM" + "," * 19 + "\n")
+    root = f"{scratch}/wh"
+    refresh.publish_refresh(spark, good, root)
+    before = {t: refresh.open_table(spark, root, t).collect() for t in refresh.TABLES}
+    with pytest.raises(Exception, match="unparseable"):
+        refresh.publish_refresh(spark, [good, bad], root)
+    assert {t: refresh.open_table(spark, root, t).collect() for t in refresh.TABLES} == before
+    refresh.publish_refresh(spark, good, root)
+    assert refresh.open_table(spark, root, "raw").count() == 7
+
+
+def test_reload_with_an_empty_extract_empties_only_that_year(spark, scratch):
+    rows = refresh.load_yearly_csv(spark, _write(f"{scratch}/in", "all.csv", EDGE_CSV), f"{scratch}/loaded")
+    refresh.store_raw_by_year(rows, f"{scratch}/raw")
+    left = refresh.reload_year(spark, f"{scratch}/raw", 2020, _write(f"{scratch}/in", "none.csv", ""))
+    assert {r["Year"] for r in left.collect()} == {2021}

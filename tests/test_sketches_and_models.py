@@ -159,7 +159,7 @@ def test_forecast_repeats_a_weekly_pattern_on_held_out_weeks(spark):
 
 
 def test_hotspots_account_for_every_point(spark, odd):
-    out = analytics.hotspot_clustering(spark, odd, k=3, iterations=3)
+    out = analytics.hotspot_clustering(spark, odd, k=3)
     total = out.agg(F.sum("records")).first()[0]
     raw = spark.read.parquet(f"{odd}/incident_records.parquet")
     expect = raw.where(
