@@ -11,12 +11,17 @@ item-sized window is met at any place where it is free of edits for a few
 words.  A sample is compared step by step: a place is dropped as soon as no item
 wrote the same.  What is left is decided by the exact edit distance between
 the item and the best stretch of words around the window.
+
+A benchmark may have any number of items.  They are dealt to blocks of bounded
+size, and the documents are searched once for each block, so memory doesn't
+grow with the benchmark.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -25,13 +30,14 @@ from pyspark.sql import functions as F
 
 from blotter.llm.tables import named
 from blotter.llm.words import mix, split_words, text_bytes
+from blotter.session import shared_root
 
 SIMILARITY = 0.8
 REPEATS = 4
 STEPS = 10
 SAMPLES = 6
 LEAST_WORDS = 8
-MOST_ITEMS = 100_000
+BLOCK_BYTES = 8 << 20
 BATCH_WORDS = 1 << 19
 _FILTER_BITS = 16
 
@@ -79,9 +85,10 @@ class BenchmarkIndex:
             order = np.argsort(keys, kind="stable")
             self.passes.append(filters)
             self.keys.append(keys[order])
-            self.found.append(at[order])
-        self.words = {k: v.tolist() for k, v in self.items.items()}
-        self.place = [(k, o) for k, v in self.items.items() for o in [*range(len(v)), *[None] * STEPS]]
+            self.found.append(at[order].astype(np.int32))
+        self.names = list(self.items)
+        self.owners = where.astype(np.int32)
+        self.begins = self._begins(list(self.items.values()))
 
     @staticmethod
     def _joined(texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
@@ -92,6 +99,11 @@ class BenchmarkIndex:
         owners = np.repeat(np.array([[i, -1] for i in range(len(texts))], dtype=np.int64).ravel(), sizes)
         return symbols, owners if len(texts) else np.full(STEPS, -1)
 
+    @staticmethod
+    def _begins(texts: list[np.ndarray]) -> np.ndarray:
+        """Where each text begins among the joined words."""
+        return np.cumsum([0, *(len(t) + STEPS for t in texts)])
+
     def _walk(self, symbols: np.ndarray, starts: np.ndarray, r: int, build: list | None = None) -> tuple[np.ndarray, np.ndarray]:
         """Starts whose sampled steps may occur in an item, and what they wrote, hashed."""
         at, keys, k = starts, symbols[starts], 0
@@ -113,7 +125,7 @@ class BenchmarkIndex:
     def search(self, texts: list[np.ndarray]) -> Iterator[tuple[int, int, int, int]]:
         """(text number, item, edit distance, word after the passage) for each item found in each text."""
         symbols, owners = self._joined(texts)
-        begins = np.cumsum([0, *(len(t) + STEPS for t in texts)])
+        begins = self._begins(texts)
         windows = set()
         # All walks write the word they start on, so that sample is compared once for all.
         known = np.flatnonzero(self.first_words[(symbols >> np.uint64(64 - _FILTER_BITS)).astype(np.int64)] & (owners >= 0))
@@ -121,14 +133,14 @@ class BenchmarkIndex:
             starts, keys = self._walk(symbols, known, r)
             first, after = (np.searchsorted(self.keys[r], keys, side) for side in ("left", "right"))
             for i in np.flatnonzero(first < after):
-                text = int(owners[starts[i]])
-                for e in self.found[r][first[i] : after[i]]:
-                    item, offset = self.place[e]
-                    windows.add((text, item, int(starts[i] - begins[text]) - offset))
+                text, at = int(owners[starts[i]]), self.found[r][first[i] : after[i]]
+                own = self.owners[at]
+                begin = starts[i] - begins[text] - (at - self.begins[own])
+                windows.update((text, self.names[k], b) for k, b in zip(own.tolist(), begin.tolist(), strict=True))
         best: dict[tuple[int, int], tuple[int, int]] = {}
         done: dict[tuple[int, int], int] = {}
         for text, item, start in sorted(windows):
-            words = self.words[item]
+            words = self.items[item].tolist()
             slack = int((1 - self.similarity) * len(words) + 1e-9)
             # Windows that begin within the slack of one already compared lie in the stretch compared then.
             if start <= done.get((text, item), -(10**9)):
@@ -145,24 +157,27 @@ class BenchmarkIndex:
             yield text, item, distance, end
 
 
-def build_index(benchmark: DataFrame, item_col: str = "item_id", text_col: str = "text", similarity: float = SIMILARITY) -> BenchmarkIndex:
-    """The index of a benchmark table of at most ``MOST_ITEMS`` items; null ids or texts are left out.
+def benchmark_indexes(
+    benchmark: DataFrame, item_col: str = "item_id", text_col: str = "text", similarity: float = SIMILARITY
+) -> tuple[int, Iterator[BenchmarkIndex]]:
+    """The number of blocks of a benchmark table, and their indexes, each built when it is asked for.
 
-    Items of fewer than ``LEAST_WORDS`` words are left out too, since ordinary text holds such phrases.
+    A block holds about ``BLOCK_BYTES`` of text.  Null ids or texts are left out, and so are items of fewer than
+    ``LEAST_WORDS`` words, since ordinary text holds such phrases.
     """
-    rows = benchmark.select(named(item_col).cast("long").alias("i"), named(text_col).alias("t")).dropna().limit(MOST_ITEMS + 1).collect()
-    if len(rows) > MOST_ITEMS:
-        raise ValueError(f"the benchmark has more than {MOST_ITEMS} items, which are held in memory in every task")
-    return BenchmarkIndex({r.i: split_words(r.t.encode(), lower=True).hashes for r in sorted(rows)}, similarity)
+    items = benchmark.select(named(item_col).cast("long").alias("i"), named(text_col).cast("string").alias("t")).dropna()
+    size = items.agg(F.sum(F.octet_length("t"))).first()[0] or 0
+    blocks = size // BLOCK_BYTES + 1
 
+    def build(block: int) -> BenchmarkIndex:
+        rows = items.where(F.pmod(F.xxhash64("i"), F.lit(blocks)) == block).collect()
+        return BenchmarkIndex({r.i: split_words(r.t.encode(), lower=True).hashes for r in sorted(rows)}, similarity)
 
-def find_benchmark_passages(docs: DataFrame, index: BenchmarkIndex, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """A row for each document and each benchmark item that it holds to at least the index's similarity.
+    return blocks, map(build, range(blocks))
 
-    Columns: the document's id, ``item_id``, ``distance`` (word edits),
-    ``first_word`` (about) and ``last_word`` of the closest passage.  Null and
-    empty texts hold nothing.
-    """
+
+def _search(docs: DataFrame, index: BenchmarkIndex) -> DataFrame:
+    """What ``_text`` of each document holds of one block of items."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -179,13 +194,29 @@ def find_benchmark_passages(docs: DataFrame, index: BenchmarkIndex, id_col: str
             yield pa.RecordBatch.from_pylist(rows, schema=pa.schema(
                 [(c, pa.int64()) for c in ("_id", "item_id", "distance", "first_word", "last_word")]))
 
-    found = docs.select(named(id_col).cast("long").alias("_id"), named(text_col).cast("string").alias("_text")).mapInArrow(
-        run, "_id long, item_id long, distance long, first_word long, last_word long"
-    )
-    return found.withColumnRenamed("_id", id_col)
+    return docs.mapInArrow(run, "_id long, item_id long, distance long, first_word long, last_word long")
+
+
+def find_benchmark_passages(
+    docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text", similarity: float = SIMILARITY
+) -> DataFrame:
+    """A row for each document and each item of ``benchmark`` (``item_id``, ``text``) that it holds to at least ``similarity``.
+
+    Columns: the document's id, ``item_id``, ``distance`` (word edits),
+    ``first_word`` (about) and ``last_word`` of the closest passage.  Null and
+    empty texts hold nothing.
+    """
+    texts = docs.select(named(id_col).cast("long").alias("_id"), named(text_col).cast("string").alias("_text"))
+    blocks, indexes = benchmark_indexes(benchmark, similarity=similarity)
+    found = (_search(texts, index) for index in indexes)
+    if blocks > 1:
+        # Stored block by block, so that only one index is held at a time.
+        shared_root(docs.sparkSession)
+        found = (part.checkpoint() for part in found)
+    return reduce(DataFrame.union, found).withColumnRenamed("_id", id_col)
 
 
 def contaminated_documents(spark: SparkSession, root: str) -> DataFrame:
     """Every document that holds a benchmark item, with the item and the place."""
     docs = spark.read.parquet(f"{root}/documents.parquet").select("doc_id", "text")
-    return find_benchmark_passages(docs, build_index(spark.read.parquet(f"{root}/benchmark.parquet")))
+    return find_benchmark_passages(docs, spark.read.parquet(f"{root}/benchmark.parquet"))

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.llm.byte_bpe import RANK_FILE, ByteBpe, encode_texts, read_ranks
-from blotter.llm.decontamination import build_index, find_benchmark_passages
+from blotter.llm.decontamination import find_benchmark_passages
 from blotter.llm.near_duplicates import keep_one_per_group
 from blotter.llm.passages import remove_repeated_passages
 from blotter.llm.toxicity import TOXIC_FROM, score_toxicity, train_toxicity_chain
@@ -42,8 +42,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents that hold no benchmark item."""
-    index = build_index(spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
-    found = find_benchmark_passages(docs, index).select("doc_id").distinct()
+    found = find_benchmark_passages(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet")).select("doc_id").distinct()
     return docs.join(found, "doc_id", "left_anti").select(docs.columns)
 
 

@@ -103,13 +103,16 @@ def test_best_match_is_the_edit_distance_to_a_stretch():
         assert decontamination.best_match(a, b) == (min(row), row.index(min(row)))
 
 
-def test_benchmark_passages_are_found_despite_edits(spark):
+@pytest.mark.parametrize("block", [8 << 20, 2000])
+def test_benchmark_passages_are_found_despite_edits(spark, monkeypatch, block):
+    monkeypatch.setattr(decontamination, "BLOCK_BYTES", block)
     rng = random.Random(4)
     items = [(i, prose(rng, rng.randrange(15, 60))) for i in range(40)]
     leaks = [(i, f"{prose(rng, 60)} {edited(rng, items[i % 40][1], 0.08)} {prose(rng, 60)}") for i in range(200)]
     clean = [(1000 + i, prose(rng, 150)) for i in range(200)] + [(2000, None), (2001, "")]
-    index = decontamination.build_index(spark.createDataFrame([*items, (99, None), (98, "too short")], "item_id long, text string"))
-    found = decontamination.find_benchmark_passages(spark.createDataFrame(leaks + clean, "doc_id long, text string"), index).collect()
+    benchmark = spark.createDataFrame([*items, (99, None), (98, "too short")], "item_id long, text string")
+    assert (decontamination.benchmark_indexes(benchmark)[0] > 1) == (block == 2000)
+    found = decontamination.find_benchmark_passages(spark.createDataFrame(leaks + clean, "doc_id long, text string"), benchmark).collect()
     assert all(r.doc_id < 1000 and r.item_id == r.doc_id % 40 for r in found)
 
     def edits(i):
