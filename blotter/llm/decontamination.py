@@ -12,6 +12,9 @@ words.  A sample is compared step by step: a place is dropped as soon as no item
 wrote the same.  What is left is decided by the exact edit distance between
 the item and the best stretch of words around the window.
 
+Items of fewer than ``LEAST_WORDS`` words are found only where they stand word
+for word, since ordinary text holds much that is an edit away from them.
+
 A benchmark may have any number of items.  They are dealt to blocks of bounded
 size, and the documents are searched once for each block, so memory doesn't
 grow with the benchmark.
@@ -29,7 +32,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.llm.tables import named
-from blotter.llm.words import mix, split_words, text_bytes
+from blotter.llm.words import mix, split_words, text_bytes, window_hashes
 from blotter.session import shared_root
 
 SIMILARITY = 0.8
@@ -66,16 +69,27 @@ def best_match(item: Sequence[int], words: Sequence[int]) -> tuple[int, int]:
 
 
 class BenchmarkIndex:
-    """Sampled walks of all items, and the search for them in the words of documents."""
+    """Sampled walks of all items, and the search for them in the words of documents.
+
+    Items go by their number in ``items``; ``ids`` has the id of each, which may be null or repeat.
+    """
 
-    def __init__(self, items: dict[int, np.ndarray], similarity: float = SIMILARITY) -> None:
-        self.items = {k: v for k, v in items.items() if len(v) >= LEAST_WORDS}
-        self.similarity = similarity
+    def __init__(self, ids: Sequence[int | None], items: Sequence[np.ndarray], similarity: float = SIMILARITY) -> None:
+        self.ids, self.items, self.similarity = ids, items, similarity
+        # By number of words: the sorted hashes of the short items, and their item numbers.
+        self.short: dict[int, tuple[np.ndarray, np.ndarray]] = {}
+        for n in range(1, LEAST_WORDS):
+            own = np.array([i for i, v in enumerate(items) if len(v) == n], dtype=np.int64)
+            if len(own):
+                keys = np.concatenate([window_hashes(items[i], n) for i in own])
+                order = np.argsort(keys, kind="stable")
+                self.short[n] = keys[order], own[order]
+        walked = [v if len(v) >= LEAST_WORDS else v[:0] for v in items]
         random = np.random.default_rng(20)
         # A bit of the word hash for every step of every walk, and the steps that are compared; the first always is.
         self.bits = random.permutation(64)[: REPEATS * STEPS].reshape(REPEATS, STEPS).astype(np.uint64)
         self.samples = [[0, *random.choice(np.arange(1, STEPS), SAMPLES - 1, replace=False).tolist()] for _ in range(REPEATS)]
-        symbols, where = self._joined(list(self.items.values()))
+        symbols, where = self._joined(walked)
         self.first_words = np.zeros(1 << _FILTER_BITS, dtype=bool)
         self.first_words[(symbols[where >= 0] >> np.uint64(64 - _FILTER_BITS)).astype(np.int64)] = True
         self.keys, self.passes, self.found = [], [], []
@@ -86,9 +100,8 @@ class BenchmarkIndex:
             self.passes.append(filters)
             self.keys.append(keys[order])
             self.found.append(at[order].astype(np.int32))
-        self.names = list(self.items)
         self.owners = where.astype(np.int32)
-        self.begins = self._begins(list(self.items.values()))
+        self.begins = self._begins(walked)
 
     @staticmethod
     def _joined(texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
@@ -122,10 +135,22 @@ class BenchmarkIndex:
             at = at + ((here >> self.bits[r, t]) & np.uint64(1)).astype(np.int64)
         return starts, keys
 
+    def _word_for_word(self, symbols: np.ndarray, owners: np.ndarray) -> Iterator[tuple[int, int, int]]:
+        """(text number, short item, word after it among the joined words) for the first place of each in each text."""
+        for n, (keys, items) in self.short.items():
+            found = window_hashes(symbols, n)
+            first, after = (np.searchsorted(keys, found, side) for side in ("left", "right"))
+            at = np.flatnonzero((first < after) & (owners[: len(found)] >= 0))
+            for i in at[np.unique(owners[at] * len(keys) + first[at], return_index=True)[1]]:
+                for item in items[first[i] : after[i]]:
+                    yield int(owners[i]), int(item), int(i) + n
+
     def search(self, texts: list[np.ndarray]) -> Iterator[tuple[int, int, int, int]]:
         """(text number, item, edit distance, word after the passage) for each item found in each text."""
         symbols, owners = self._joined(texts)
         begins = self._begins(texts)
+        for text, item, after in self._word_for_word(symbols, owners):
+            yield text, item, 0, after - int(begins[text])
         windows = set()
         # All walks write the word they start on, so that sample is compared once for all.
         known = np.flatnonzero(self.first_words[(symbols >> np.uint64(64 - _FILTER_BITS)).astype(np.int64)] & (owners >= 0))
@@ -136,7 +161,7 @@ class BenchmarkIndex:
                 text, at = int(owners[starts[i]]), self.found[r][first[i] : after[i]]
                 own = self.owners[at]
                 begin = starts[i] - begins[text] - (at - self.begins[own])
-                windows.update((text, self.names[k], b) for k, b in zip(own.tolist(), begin.tolist(), strict=True))
+                windows.update((text, item, b) for item, b in zip(own.tolist(), begin.tolist(), strict=True))
         best: dict[tuple[int, int], tuple[int, int]] = {}
         done: dict[tuple[int, int], int] = {}
         for text, item, start in sorted(windows):
@@ -162,16 +187,17 @@ def benchmark_indexes(
 ) -> tuple[int, Iterator[BenchmarkIndex]]:
     """The number of blocks of a benchmark table, and their indexes, each built when it is asked for.
 
-    A block holds about ``BLOCK_BYTES`` of text.  Null ids or texts are left out, and so are items of fewer than
-    ``LEAST_WORDS`` words, since ordinary text holds such phrases.
+    A block holds about ``BLOCK_BYTES`` of text.  Every text counts, also without an id or under an id that repeats;
+    only equal rows are one item, and texts without words are none.
     """
-    items = benchmark.select(named(item_col).cast("long").alias("i"), named(text_col).cast("string").alias("t")).dropna()
+    items = benchmark.select(named(item_col).cast("long").alias("i"), named(text_col).cast("string").alias("t"))
+    items = items.where("t is not null").distinct()
     size = items.agg(F.sum(F.octet_length("t"))).first()[0] or 0
     blocks = size // BLOCK_BYTES + 1
 
     def build(block: int) -> BenchmarkIndex:
-        rows = items.where(F.pmod(F.xxhash64("i"), F.lit(blocks)) == block).collect()
-        return BenchmarkIndex({r.i: split_words(r.t.encode(), lower=True).hashes for r in sorted(rows)}, similarity)
+        rows = items.where(F.pmod(F.xxhash64("i", "t"), F.lit(blocks)) == block).collect()
+        return BenchmarkIndex([r.i for r in rows], [split_words(r.t.encode(), lower=True).hashes for r in rows], similarity)
 
     return blocks, map(build, range(blocks))
 
@@ -188,7 +214,7 @@ def _search(docs: DataFrame, index: BenchmarkIndex) -> DataFrame:
                 if size >= BATCH_WORDS or i == len(ids) - 1:
                     begin = i + 1 - len(texts)
                     for text, item, distance, end in index.search(texts):
-                        rows.append({"_id": ids[begin + text], "item_id": item, "distance": distance,
+                        rows.append({"_id": ids[begin + text], "item_id": index.ids[item], "distance": distance,
                                      "first_word": max(0, end - len(index.items[item])), "last_word": end - 1})
                     texts, size = [], 0
             yield pa.RecordBatch.from_pylist(rows, schema=pa.schema(
@@ -202,6 +228,8 @@ def find_benchmark_passages(
 ) -> DataFrame:
     """A row for each document and each item of ``benchmark`` (``item_id``, ``text``) that it holds to at least ``similarity``.
 
+    Items of fewer than ``LEAST_WORDS`` words must stand in it word for word.
+
     Columns: the document's id, ``item_id``, ``distance`` (word edits),
     ``first_word`` (about) and ``last_word`` of the closest passage.  Null and
     empty texts hold nothing.

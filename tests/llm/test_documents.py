@@ -122,6 +122,17 @@ def test_benchmark_passages_are_found_despite_edits(spark, monkeypatch, block):
     assert len(due - {r.doc_id for r in found}) <= 0.01 * len(due)
 
 
+def test_every_benchmark_text_is_searched_for(spark):
+    rng = random.Random(6)
+    one, two, lone = (prose(rng, 20) for _ in range(3))
+    benchmark = spark.createDataFrame([(1, one), (1, two), (None, lone), (2, "Two  words"), (3, "word"), (4, " "), (4, " ")], "item_id long, text string")
+    texts = [one, f"a {two}", f"{lone} b", "so two\nwords and two words", "two", "words two", "a word", None]
+    found = decontamination.find_benchmark_passages(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), benchmark)
+    assert {tuple(r) for r in found.collect()} == {
+        (0, 1, 0, 0, 19), (1, 1, 0, 1, 20), (2, None, 0, 0, 19), (3, 2, 0, 1, 2), (6, 3, 0, 1, 1)
+    }
+
+
 def test_sketches_estimate_merge_and_handle_odd_texts(spark):
     rng = random.Random(5)
     a = prose(rng, 3000)
