@@ -264,9 +264,15 @@ def near_duplicate_groups(
 def keep_one_per_group(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", how: MinHash = MinHash()
 ) -> DataFrame:
-    """``docs`` without the documents that near-duplicate a kept one; all columns as they are."""
+    """``docs`` without the documents that near-duplicate a kept one; all columns as they are.
+
+    Of several rows with the same id and equal text one is kept.  Rows without an id are all kept.
+    """
     gone = near_duplicate_groups(docs, id_col, text_col, how).where(~F.col("kept")).select(id_col).distinct()
-    return docs.join(gone, id_col, "left_anti").select(*[named(c) for c in docs.columns])
+    columns = [named(c) for c in docs.columns]
+    has_id = named(id_col).isNotNull()
+    kept = docs.where(has_id).join(gone, id_col, "left_anti").dropDuplicates([id_col, text_col])
+    return kept.select(columns).union(docs.where(~has_id).select(columns))
 
 
 def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:

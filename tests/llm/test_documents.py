@@ -70,6 +70,13 @@ def test_near_duplicates_keep_columns_and_rows_without_id(spark):
     assert near_duplicates.keep_one_per_group(docs.limit(0)).count() == 0
 
 
+def test_near_duplicates_keep_one_of_equal_rows(spark):
+    rows = [(1, "a b c", "x", 1, "c"), (1, "a b c", "y", 2, "c"), (1, "d e f", "z", 3, "c"), (2, None, "x", 1, "c"), (2, None, "x", 1, "c")]
+    rows += [(None, "g", "x", 1, "c")] * 2
+    kept = near_duplicates.keep_one_per_group(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert sorted((str(r.doc_id), str(r.text)) for r in kept) == [("1", "a b c"), ("1", "d e f"), ("2", "None"), ("None", "g"), ("None", "g")]
+
+
 @pytest.mark.parametrize("block", [8 << 20, 3000])
 def test_repeated_passages_match_brute_force(spark, block):
     rows, first = corpus(2), {}
