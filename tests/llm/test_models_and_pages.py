@@ -118,3 +118,11 @@ def test_pipeline_stages_keep_columns_and_clean_documents(spark, scratch, data_d
         assert stage(spark, docs, scratch).columns == docs.columns
     done = corpus_pipeline.run(spark, f"{data_dir}/sf0.001")
     assert done.count() > 100 and {"doc_id", "text", "token_ids", "n_tokens"} <= {*done.columns}
+
+
+def test_contaminated_documents_without_id_are_dropped(spark, scratch):
+    item = " ".join(f"word{i}" for i in range(20))
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    docs = spark.createDataFrame([(None, f"so {item}"), (None, "clean"), (None, None), (1, item), (2, "clean")], "doc_id long, text string")
+    kept = corpus_pipeline.drop_contaminated(spark, docs, scratch)
+    assert sorted(map(str, (tuple(r) for r in kept.collect()))) == ["(2, 'clean')", "(None, 'clean')", "(None, None)"]
