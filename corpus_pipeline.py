@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.llm.byte_bpe import RANK_FILE, ByteBpe, encode_texts, read_ranks
+from blotter.llm.byte_bpe import RANK_FILE, ByteBpe, decode_tokens, encode_texts, read_ranks
 from blotter.llm.decontamination import find_benchmark_passages
 from blotter.llm.near_duplicates import keep_one_per_group
 from blotter.llm.passages import remove_repeated_passages
@@ -51,9 +51,14 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents with their token ids, by the rank file in the folder that TOKENIZER_DIR names."""
+    """The documents with their token ids, by the rank file in the folder that TOKENIZER_DIR names.
+
+    ``round_trips`` says whether the ids decode to exactly the text; a null text counts as empty.
+    """
     bpe = ByteBpe(read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], RANK_FILE)))
-    return encode_texts(docs, bpe).withColumn("n_tokens", F.size("token_ids"))
+    done = decode_tokens(encode_texts(docs, bpe), bpe, bytes_col="_decoded")
+    same = F.col("_decoded") == F.coalesce("text", F.lit("")).cast("binary")
+    return done.withColumns({"n_tokens": F.size("token_ids"), "round_trips": same}).drop("_decoded")
 
 
 STAGES = [

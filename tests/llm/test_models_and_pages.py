@@ -119,6 +119,7 @@ def test_pipeline_stages_keep_columns_and_clean_documents(spark, scratch, data_d
     done = corpus_pipeline.run(spark, f"{data_dir}/sf0.001")
     assert done.count() > 100 and {"doc_id", "text", "token_ids", "n_tokens"} <= {*done.columns}
 
+    assert done.where("round_trips").count() == done.count()
 
 def test_contaminated_documents_without_id_are_dropped(spark, scratch):
     item = " ".join(f"word{i}" for i in range(20))
