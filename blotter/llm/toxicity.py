@@ -35,9 +35,13 @@ def _model(before: int) -> FtrlModel:
 
 @dataclass
 class ClassifierChain:
-    """One model for each category, in the order of prediction."""
+    """One model for each category, in the order of prediction.
+
+    A chain that was fitted on no texts knows nothing against any text: its probabilities are all 0.
+    """
 
     models: list[FtrlModel]
+    trained: bool = True
 
     @classmethod
     def fit(cls, texts: Sequence[np.ndarray], labels: np.ndarray, folds: int = FOLDS) -> ClassifierChain:
@@ -55,9 +59,11 @@ class ClassifierChain:
                 for i in np.flatnonzero(fold == k):
                     out[i] = model.score(texts[i], earlier[i])
             earlier = np.column_stack([earlier, out])
-        return cls(models)
+        return cls(models, trained=len(texts) > 0)
 
     def score(self, features: np.ndarray) -> list[float]:
+        if not self.trained:
+            return [0.0] * len(self.models)
         found: list[float] = []
         for model in self.models:
             found.append(model.score(features, found))
@@ -67,7 +73,10 @@ class ClassifierChain:
 def train_toxicity_chain(
     docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", most: int = TRAINING_ROWS
 ) -> ClassifierChain:
-    """A chain fitted on at most ``most`` rows of ``labels`` (id and ``toxic``, 0 or 1; nulls are left out)."""
+    """A chain fitted on at most ``most`` rows of ``labels`` (id and ``toxic``, 0 or 1; nulls are left out).
+
+    Where no document has a label, the chain gives every text probability 0, so none is rejected.
+    """
     wanted = labels.where("toxic is not null").select(named(id_col), F.col("toxic").cast("int"))
     sample = labelled_sample(docs.select(named(id_col), named(text_col).alias("_text")), wanted, id_col, most)
     insult = (F.col("toxic") == 1) & F.coalesce(F.lower("_text").rlike(rf"\b({'|'.join(INSULTS)})\b"), F.lit(False))

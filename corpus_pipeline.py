@@ -21,7 +21,7 @@ from blotter.session import run_folder
 
 
 def reject_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents whose probability of being toxic stays below the threshold."""
+    """The documents whose probability of being toxic stays below the threshold; all of them if none has a label."""
     chain = train_toxicity_chain(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
     return score_toxicity(docs, chain, into="_toxicity").where(F.col("_toxicity.toxic") < TOXIC_FROM).select(docs.columns)
 

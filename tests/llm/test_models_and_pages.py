@@ -66,7 +66,7 @@ def test_classifiers_without_labels_or_rows(spark):
     docs = spark.createDataFrame([(1, None), (2, "a b")], "doc_id long, text string")
     none = spark.createDataFrame([(1, None, None)], "doc_id long, quality int, toxic int")
     assert [r.score for r in quality.score_quality(docs, quality.train_quality_model(docs, none)).collect()] == [0.5, 0.5]
-    assert [r.toxicity.toxic for r in toxicity.score_toxicity(docs, toxicity.train_toxicity_chain(docs, none)).collect()] == [0.5, 0.5]
+    assert [r.toxicity.toxic for r in toxicity.score_toxicity(docs, toxicity.train_toxicity_chain(docs, none)).collect()] == [0, 0]
 
 
 def test_url_rules(spark):
@@ -114,13 +114,14 @@ def test_pipeline_stages_keep_columns_and_clean_documents(spark, scratch, data_d
     for table in ("labels", "benchmark"):
         spark.read.parquet(f"{data_dir}/sf0.001/{table}.parquet").limit(0).write.parquet(f"{scratch}/{table}.parquet")
     docs = spark.read.parquet(f"{scratch}/documents.parquet")
-    for _, stage in corpus_pipeline.STAGES[1:-1]:
+    for _, stage in corpus_pipeline.STAGES[:-1]:
         assert stage(spark, docs, scratch).columns == docs.columns
+    assert corpus_pipeline.reject_toxic(spark, docs, scratch).count() == docs.count()
     done = corpus_pipeline.run(spark, f"{data_dir}/sf0.001")
     assert done.count() > 100 and {"doc_id", "text", "token_ids", "n_tokens"} <= {*done.columns}
-
     assert done.where("round_trips").count() == done.count()
 
+
 def test_contaminated_documents_without_id_are_dropped(spark, scratch):
     item = " ".join(f"word{i}" for i in range(20))
     spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
