@@ -15,9 +15,9 @@ from __future__ import annotations
 import base64
 import os
 import re
-import uuid
 from array import array
-from functools import cached_property
+from functools import cached_property, partial
+from hashlib import sha256
 from heapq import heapify, heappop, heappush
 
 import numpy as np
@@ -32,7 +32,7 @@ from blotter.llm.tables import named
 # How texts are cut before merging: contractions, letters, digits, other signs, white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANK_FILE = "byte_bpe_50k.tiktoken"
-CACHED = 300_000
+CACHED = 150_000
 
 _BEFORE_VISIBLE = re.compile(r" (?=\S)")
 _ODD_BLANK = re.compile(r" (?:\s|$)")
@@ -62,65 +62,29 @@ class _Known(dict):
         return value
 
 
-class ByteBpe:
-    """Encoder and decoder of one vocabulary; every single byte must be a token.
-
-    A worker process keeps one instance for each vocabulary, with its caches, for all its tasks.
-    """
-
-    def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN) -> None:
-        if missing := [b for b in range(256) if bytes([b]) not in ranks]:
-            raise ValueError(f"the vocabulary lacks {len(missing)} single bytes, {missing[0]} the first")
-        self.name = uuid.uuid4().hex
-        self.whole = PerfectHash(ranks)
-        self.ids = [ranks[key] for key in self.whole.keys]
-        self.pattern = pattern
-
-    @cached_property
-    def tokens(self) -> dict[int, bytes]:
-        return dict(zip(self.ids, self.whole.keys, strict=True))
-
-    @cached_property
-    def split(self):
-        return regex.compile(self.pattern).findall
-
-    @cached_property
-    def single_bytes(self) -> list[int]:
-        return [self._id(bytes([b])) for b in range(256)]
-
-    @cached_property
-    def known(self) -> _Known:
-        return _Known(lambda text: self._encode_stretch(" " + text), CACHED)
-
-    @cached_property
-    def pieces(self) -> _Known:
-        return _Known(self._encode_piece, CACHED)
+class _Merger:
+    """Turns pre-tokens into the packed ids of their tokens."""
 
-    @cached_property
-    def pair_ranks(self) -> dict[int, int]:
-        """Rank of the token that two adjacent tokens make, for every pair that makes one."""
-        return {
+    def __init__(self, whole: PerfectHash, ids: list[int]) -> None:
+        self.whole, self.ids = whole, ids
+        self.single_bytes = [self._id(bytes([b])) for b in range(256)]
+        # Rank of the token that two adjacent tokens make, for every pair that makes one.
+        self.pair_ranks = {
             left << 32 | right: rank
-            for rank, token in self.tokens.items()
+            for rank, token in zip(ids, whole.keys, strict=True)
             for i in range(1, len(token))
             if (left := self._id(token[:i])) is not None and (right := self._id(token[i:])) is not None
         }
 
-    def __reduce__(self):
-        return _in_this_process, (self.name, {"name": self.name, "whole": self.whole, "ids": self.ids, "pattern": self.pattern})
-
     def _id(self, token: bytes) -> int | None:
         at = self.whole.slot(token)
         return None if at is None else self.ids[at]
 
-    def _encode_piece(self, piece: str) -> bytes:
+    def encode_piece(self, piece: str) -> bytes:
         raw = piece.encode()
         whole = self._id(raw)
         return array("i", self._merge(raw) if whole is None else [whole]).tobytes()
 
-    def _encode_stretch(self, text: str) -> bytes:
-        return b"".join(map(self.pieces.__getitem__, self.split(text)))
-
     def _merge(self, raw: bytes) -> list[int]:
         """Ids after all merges.  ``after`` and ``before`` link the parts left, ``pair`` has the rank of each with its next."""
         rank_of, n = self.pair_ranks.get, len(raw)
@@ -149,9 +113,46 @@ class ByteBpe:
                     heappush(heap, new << 32 | h)
         return [p for p in parts if p >= 0]
 
+
+def _encode_stretch(split, pieces: _Known, text: str) -> bytes:
+    return b"".join(map(pieces.__getitem__, split(text)))
+
+
+class ByteBpe:
+    """Encoder and decoder of one vocabulary; every single byte must be a token.
+
+    It is named by its contents.  A worker process keeps one instance, with its caches, for all tasks with that
+    vocabulary; nothing in it refers back to it, so the next vocabulary frees its memory at once.
+    """
+
+    def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN) -> None:
+        if missing := [b for b in range(256) if bytes([b]) not in ranks]:
+            raise ValueError(f"the vocabulary lacks {len(missing)} single bytes, {missing[0]} the first")
+        self.name = sha256(repr((pattern, sorted(ranks.items()))).encode()).hexdigest()
+        self.whole = PerfectHash(ranks)
+        self.ids = [ranks[key] for key in self.whole.keys]
+        self.pattern = pattern
+
+    @cached_property
+    def tokens(self) -> dict[int, bytes]:
+        return dict(zip(self.ids, self.whole.keys, strict=True))
+
+    @cached_property
+    def known(self) -> _Known:
+        """Packed ids of stretches, without the blank that each begins with."""
+        return _Known(lambda text, encode=self.encode_stretch: encode(" " + text), CACHED)
+
+    @cached_property
+    def encode_stretch(self) -> partial:
+        pieces = _Known(_Merger(self.whole, self.ids).encode_piece, CACHED)
+        return partial(_encode_stretch, regex.compile(self.pattern).findall, pieces)
+
+    def __reduce__(self):
+        return _in_this_process, (self.name, {"name": self.name, "whole": self.whole, "ids": self.ids, "pattern": self.pattern})
+
     def encode(self, text: str) -> np.ndarray:
         first, *rest = _BEFORE_VISIBLE.split(text) if _ODD_BLANK.search(text) else text.split(" ")
-        return np.frombuffer(self._encode_stretch(first) + b"".join(map(self.known.__getitem__, rest)), dtype=np.int32)
+        return np.frombuffer(self.encode_stretch(first) + b"".join(map(self.known.__getitem__, rest)), dtype=np.int32)
 
     def decode(self, ids) -> bytes:
         return b"".join(map(self.tokens.__getitem__, ids))

@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import base64
+import gc
 import hashlib
 import heapq
 import os
+import pickle
 import random
+import weakref
 import zlib
 
 import pytest
@@ -46,6 +49,21 @@ def test_bpe_equals_the_library_and_round_trips(spark, ranks):
         byte_bpe.ByteBpe({b"a": 0})
 
 
+def test_a_process_keeps_one_vocabulary_and_frees_the_others():
+    single = {bytes([b]): b for b in range(256)}
+    gc.disable()
+    try:
+        seen = []
+        for pair in (b"ab", b"bc", b"cd", b"cd"):
+            bpe = pickle.loads(pickle.dumps(byte_bpe.ByteBpe(single | {pair: 256})))
+            assert len(bpe.encode("abcd abcd")) == 7
+            seen.append(weakref.ref(bpe))
+            del bpe
+        assert [ref() is None for ref in seen] == [True, True, False, False] and seen[2]() is seen[3]()
+    finally:
+        gc.enable()
+
+
 def test_quality_on_held_out_rows(spark, data_dir):
     rows = quality.document_quality(spark, f"{data_dir}/sf0.1").join(spark.read.parquet(f"{data_dir}/sf0.1/labels.parquet"), "doc_id").collect()
     held = [r for r in rows if r.held_out]
