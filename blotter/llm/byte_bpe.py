@@ -6,15 +6,14 @@ its bytes: the bytes form a linked list, and a heap hands out the adjacent pair
 of lowest rank, leftmost first, until no pair is a token.
 
 The split pattern always starts a pre-token at a blank that a visible sign
-follows, so texts are first cut there and the ids of each stretch are kept for
-its next use.
+follows, so a batch of texts is first cut there, and every distinct stretch in
+it is encoded once.
 """
 
 from __future__ import annotations
 
 import base64
 import os
-import re
 from array import array
 from functools import cached_property, partial
 from hashlib import sha256
@@ -22,6 +21,7 @@ from heapq import heapify, heappop, heappush
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,8 +34,8 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 RANK_FILE = "byte_bpe_50k.tiktoken"
 CACHED = 150_000
 
-_BEFORE_VISIBLE = re.compile(r" (?=\S)")
-_ODD_BLANK = re.compile(r" (?:\s|$)")
+# A blank before white space or the end of the text, where no pre-token has to start.
+_ODD_BLANK = r" ([\t-\r\x1c-\x20\x{85}\p{Z}]|\z)"
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -68,13 +68,13 @@ class _Merger:
     def __init__(self, whole: PerfectHash, ids: list[int]) -> None:
         self.whole, self.ids = whole, ids
         self.single_bytes = [self._id(bytes([b])) for b in range(256)]
-        # Rank of the token that two adjacent tokens make, for every pair that makes one.
-        self.pair_ranks = {
-            left << 32 | right: rank
-            for rank, token in zip(ids, whole.keys, strict=True)
-            for i in range(1, len(token))
-            if (left := self._id(token[:i])) is not None and (right := self._id(token[i:])) is not None
-        }
+        # For each token, the tokens that may follow it in a merge and the rank of what they make together.
+        self.joins: dict[int, dict[int, int]] = {rank: {} for rank in ids}
+        for rank, token in zip(ids, whole.keys, strict=True):
+            for i in range(1, len(token)):
+                left, right = self._id(token[:i]), self._id(token[i:])
+                if left is not None and right is not None:
+                    self.joins[left][right] = rank
 
     def _id(self, token: bytes) -> int | None:
         at = self.whole.slot(token)
@@ -86,35 +86,34 @@ class _Merger:
         return array("i", self._merge(raw) if whole is None else [whole]).tobytes()
 
     def _merge(self, raw: bytes) -> list[int]:
-        """Ids after all merges.  ``after`` and ``before`` link the parts left, ``pair`` has the rank of each with its next."""
-        rank_of, n = self.pair_ranks.get, len(raw)
-        parts = [self.single_bytes[b] for b in raw]
-        after, before = list(range(1, n + 1)), list(range(-1, n - 1))
-        pair = [rank_of(a << 32 | b, -1) for a, b in zip(parts, parts[1:])] + [-1]
-        heap = [rank << 32 | i for i, rank in enumerate(pair) if rank >= 0]
+        """Ids after all merges.
+
+        ``after`` and ``before`` link the parts left, with one more at the end that joins with none.  The heap holds
+        rank and place of each pair that can merge, packed into one small number.
+        """
+        joins, parts, n = self.joins, [self.single_bytes[b] for b in raw], len(raw)
+        bits = n.bit_length()
+        heap = [rank << bits | i for i, (a, b) in enumerate(zip(parts, parts[1:])) if (rank := joins[a].get(b)) is not None]
         heapify(heap)
+        parts.append(-1)
+        after, before = list(range(1, n + 2)), list(range(-1, n))
         while heap:
             top = heappop(heap)
-            rank, i = top >> 32, top & 0xFFFFFFFF
-            if pair[i] != rank:
+            rank, i = top >> bits, top & (1 << bits) - 1
+            left, j = parts[i], after[i]
+            # One of the two parts may have merged with another since.
+            if left < 0 or joins[left].get(parts[j]) != rank:
                 continue
-            j = after[i]
             k = after[i] = after[j]
-            parts[i], parts[j], pair[j], pair[i] = rank, -1, -1, -1
-            if k < n:
-                before[k] = i
-                pair[i] = new = rank_of(rank << 32 | parts[k], -1)
-                if new >= 0:
-                    heappush(heap, new << 32 | i)
-            h = before[i]
-            if h >= 0:
-                pair[h] = new = rank_of(parts[h] << 32 | rank, -1)
-                if new >= 0:
-                    heappush(heap, new << 32 | h)
+            parts[i], parts[j], before[k] = rank, -1, i
+            if (new := joins[rank].get(parts[k])) is not None:
+                heappush(heap, new << bits | i)
+            if i and (new := joins[parts[h := before[i]]].get(rank)) is not None:
+                heappush(heap, new << bits | h)
         return [p for p in parts if p >= 0]
 
 
-def _encode_stretch(split, pieces: _Known, text: str) -> bytes:
+def _pack(split, pieces: _Known, text: str) -> bytes:
     return b"".join(map(pieces.__getitem__, split(text)))
 
 
@@ -138,21 +137,42 @@ class ByteBpe:
         return dict(zip(self.ids, self.whole.keys, strict=True))
 
     @cached_property
-    def known(self) -> _Known:
-        """Packed ids of stretches, without the blank that each begins with."""
-        return _Known(lambda text, encode=self.encode_stretch: encode(" " + text), CACHED)
+    def recurring(self) -> dict[str, bytes]:
+        """Packed ids of the stretches that recurred in the last batch, by their text after the blank."""
+        return {}
 
     @cached_property
-    def encode_stretch(self) -> partial:
+    def pack(self) -> partial:
+        """Packed ids of any text."""
         pieces = _Known(_Merger(self.whole, self.ids).encode_piece, CACHED)
-        return partial(_encode_stretch, regex.compile(self.pattern).findall, pieces)
+        return partial(_pack, regex.compile(self.pattern).findall, pieces)
 
     def __reduce__(self):
         return _in_this_process, (self.name, {"name": self.name, "whole": self.whole, "ids": self.ids, "pattern": self.pattern})
 
     def encode(self, text: str) -> np.ndarray:
-        first, *rest = _BEFORE_VISIBLE.split(text) if _ODD_BLANK.search(text) else text.split(" ")
-        return np.frombuffer(self.encode_stretch(first) + b"".join(map(self.known.__getitem__, rest)), dtype=np.int32)
+        return np.frombuffer(self.pack(text), dtype=np.int32)
+
+    def encode_batch(self, texts: pa.Array) -> pa.ListArray:
+        """Ids of each text, none for a null."""
+        texts = texts.fill_null("")
+        odd = pc.match_substring_regex(texts, _ODD_BLANK)
+        stretches = pc.split_pattern(pc.if_else(odd, "", texts), " ")
+        bounds = stretches.offsets.to_numpy()
+        coded = stretches.flatten().dictionary_encode()
+        codes = coded.indices.to_numpy().copy()
+        # A text's first stretch has no blank before it; a text with odd blanks is taken whole.
+        first = [(t if o else s).as_py() for t, o, s in zip(texts, odd.to_pylist(), pc.list_element(stretches, 0))]
+        codes[bounds[:-1]] = np.arange(len(texts)) + len(coded.dictionary)
+        times = np.bincount(codes, minlength=len(coded.dictionary)).tolist()
+        known, pack = self.recurring, self.pack
+        words = coded.dictionary.to_pylist()
+        packed = [b"" if not n else known.get(word) or pack(" " + word) for word, n in zip(words, times)]
+        self.recurring = {word: ids for word, ids, n in zip(words, packed, times) if n > 1}
+        packed += map(pack, first)
+        ends = np.cumsum([0, *map(len, packed)]) // 4
+        ids = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), np.frombuffer(b"".join(packed), dtype=np.int32)).take(pa.array(codes))
+        return pa.ListArray.from_arrays(ids.offsets.take(pa.array(bounds)), ids.values)
 
     def decode(self, ids) -> bytes:
         return b"".join(map(self.tokens.__getitem__, ids))
@@ -179,9 +199,7 @@ def encode_texts(docs: DataFrame, bpe: ByteBpe, text_col: str = "text", ids_col:
 
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
-        found = [bpe.encode(text.as_py() or "") for text in texts]
-        ends = np.cumsum([0, *map(len, found)], dtype=np.int32)
-        return pa.ListArray.from_arrays(ends, np.concatenate([np.empty(0, dtype=np.int32), *found]))
+        return bpe.encode_batch(texts)
 
     # Marked as non-deterministic so that several uses of the ids share one encoding.
     return docs.withColumn(ids_col, encode.asNondeterministic()(named(text_col)))
@@ -192,7 +210,7 @@ def decode_tokens(docs: DataFrame, bpe: ByteBpe, ids_col: str = "token_ids", byt
 
     @F.arrow_udf("binary")
     def decode(ids: pa.Array) -> pa.Array:
-        return pa.array([bpe.decode(row.values.to_pylist()) if row.is_valid else b"" for row in ids], pa.binary())
+        return pa.array([bpe.decode(row.values.to_numpy().tolist()) if row.is_valid else b"" for row in ids], pa.binary())
 
     return docs.withColumn(bytes_col, decode(named(ids_col)))
 
