@@ -129,14 +129,15 @@ def format_conversations(
         "total": F.sum("tokens").over(part),
         "room": how.budget - how.history - F.coalesce(F.max(F.when(F.col("head"), F.col("tokens"))).over(part), F.lit(0)),
     })
-    rows = rows.withColumn("cell", F.floor(F.col("start") / F.col("room")))
-    crosses = F.floor((F.col("end") - 1) / F.col("room")) > F.col("cell")
+    # Cells leave a quarter of the room free, so that a last turn of up to that size always joins them.
+    rows = rows.withColumn("stride", F.ceil(F.col("room") * 0.75)).withColumn("cell", F.floor(F.col("start") / F.col("stride")))
+    crosses = F.floor((F.col("end") - 1) / F.col("stride")) > F.col("cell")
     opens = F.min(F.when(F.col("new") & ~crosses, F.col("start"))).over(Window.partitionBy("conv_id", "block", "cell"))
     rows = rows.withColumn("alone", crosses & F.coalesce(F.col("end") - opens > F.col("room"), F.lit(True)))
 
     # Each turn goes to its own cell and to those where it may be history; a cell's turns are bounded by the budget.
-    last = F.floor((F.col("total") - 1) / F.col("room"))
-    reach = F.least(last, F.floor((F.col("start") + how.history) / F.col("room")))
+    last = F.floor((F.col("total") - 1) / F.col("stride"))
+    reach = F.least(last, F.floor((F.col("start") + how.history) / F.col("stride")))
     cells = F.sequence("cell", F.when(F.col("head"), last).otherwise(reach))
     new = (F.col("new") & (F.col("cell") == F.col("into"))).alias("new")
     item = F.struct("start", "end", "chars", "role", "shown", "skip", "length", "tokens", "head", "alone", new)
