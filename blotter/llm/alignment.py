@@ -4,6 +4,9 @@ Two token lists of one text are compared by the bytes where their tokens end.
 Ends that both share cut the lists into groups, and within a group every two
 tokens whose byte ranges overlap are linked.  Counted over a whole corpus, the
 links show which token of one vocabulary stands for which of the other.
+
+Neither tokenizer joins a blank to what stands before it, so texts are cut
+there, and every distinct stretch of a slice of texts is aligned once.
 """
 
 from __future__ import annotations
@@ -16,16 +19,16 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.llm.byte_bpe import RANK_FILE, SPLIT_PATTERN
+from blotter.llm.byte_bpe import ODD_BLANK, RANK_FILE, SPLIT_PATTERN
 from blotter.llm.tables import named
-from blotter.llm.words import text_bytes
 from blotter.session import run_folder
 
 PIECE_FILE = "piece_bpe_32k.model"
-PART_TOKENS = 1 << 20
+SLICE_BYTES = 8 << 20
 KNOWN_PAIRS = 1 << 20
 _STRIDE = 32
 
@@ -60,16 +63,29 @@ class _Loaded:
             bytes([int(self.b.id_to_piece(i)[3:-1], 16)]) if self.b.is_byte(i) else self.b.id_to_piece(i).replace("▁", " ").encode()
             for i in range(self.b.vocab_size())
         ]
+        if any(b" " in token.lstrip(b" ") for token in self.b_bytes):
+            raise ValueError("the piece model has pieces that go on after a blank, so texts can't be cut there")
         self.a_sizes, self.b_sizes = (np.array([*map(len, tokens)], dtype=np.int64) for tokens in (self.a_bytes, self.b_bytes))
 
-    def encode(self, raw: bytes) -> tuple[list[int], list[int]]:
-        """Ids of a text by both; none if it is empty or if one of them does not give back its bytes, led by a blank."""
-        if not raw:
-            return [], []
-        text = raw.decode()
-        a, b = self.a.encode_ordinary(" " + text), self.b.encode(text)
-        same = all(b"".join(map(tokens.__getitem__, ids)) == b" " + raw for tokens, ids in ((self.a_bytes, a), (self.b_bytes, b)))
-        return (a, b) if same else ([], [])
+    def encode(self, stretches: list[str]) -> tuple[list[np.ndarray], list[np.ndarray], np.ndarray]:
+        """Ids of each stretch, led by a blank, by both tokenizers, their bounds, and which stretches are not given back byte for byte.
+
+        An empty stretch, or one that is not given back, has no ids.
+        """
+        lost = np.zeros(len(stretches), dtype=bool)
+        ids: tuple[list[int], list[int]] = [], []
+        bounds: tuple[list[int], list[int]] = [0], [0]
+        for i, (text, pieces) in enumerate(zip(stretches, self.b.encode(stretches, num_threads=1))):
+            if text:
+                found = self.a.encode_ordinary(" " + text), pieces
+                raw = f" {text}".encode()
+                lost[i] = any(b"".join(map(tokens.__getitem__, own)) != raw for tokens, own in zip((self.a_bytes, self.b_bytes), found))
+                if not lost[i]:
+                    ids[0].extend(found[0])
+                    ids[1].extend(found[1])
+            bounds[0].append(len(ids[0]))
+            bounds[1].append(len(ids[1]))
+        return [np.array(side, dtype=np.int64) for side in ids], [np.array(side) for side in bounds], lost
 
 
 @lru_cache(maxsize=1)
@@ -146,36 +162,66 @@ class Alignment:
         return ["".join(words[i:j].tolist())[:-1] for i, j in zip(bounds, bounds[1:])]
 
 
-def _encoded(files: TokenizerPair):
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        both = _load(files)
-        for batch in batches:
-            ids = [both.encode(raw) for raw in text_bytes(batch.column(1))]
-            packed = [pa.array([np.array(pair[i], dtype=np.int32).tobytes() for pair in ids], pa.binary()) for i in (0, 1)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), *packed], names=["id", "a", "b"])
-
-    return encode
+class _Slice:
+    """Some texts as codes of their distinct stretches, with the alignment of each stretch."""
+
+    def __init__(self, rows: pa.RecordBatch, both: _Loaded) -> None:
+        self.ids = rows.column(0)
+        texts = rows.column(1).fill_null("")
+        odd = pc.match_substring_regex(texts, ODD_BLANK)
+        stretches = pc.split_pattern(pc.if_else(odd, "", texts), " ")
+        coded = stretches.flatten().dictionary_encode()
+        self.codes, self.bounds = coded.indices.to_numpy().astype(np.int64), stretches.offsets.to_numpy()
+        # A text with odd blanks is a stretch of its own.
+        whole = np.flatnonzero(odd.to_numpy(zero_copy_only=False))
+        self.codes[self.bounds[whole]] = len(coded.dictionary) + np.arange(len(whole))
+        (self.a, self.b), (self.a_bounds, self.b_bounds), lost = both.encode(coded.dictionary.to_pylist() + texts.take(pa.array(whole)).to_pylist())
+        self.kept = ~np.logical_or.reduceat(lost[self.codes], self.bounds[:-1])
+        self.found = Alignment.of(np.cumsum(both.a_sizes[self.a]), np.cumsum(both.b_sizes[self.b]))
+        self.pairs = self.a[self.found.a_linked] * len(both.b_bytes) + self.b[self.found.b_linked]
+        self.owner = np.searchsorted(self.a_bounds, self.found.a_linked, side="right") - 1
 
-
-def _aligned(batches: Iterator[pa.RecordBatch], both: _Loaded):
-    """Parts of about PART_TOKENS tokens: rows, ids, token bounds of each row, alignment and pair number of each link."""
-    for batch in batches:
-        sizes = np.array([len(v.as_buffer() or b"") for column in ("a", "b") for v in batch.column(column)], dtype=np.int64).reshape(2, -1) // 4
-        part = np.cumsum(sizes.sum(axis=0)) // PART_TOKENS
-        cuts = np.searchsorted(part, np.unique(part)).tolist() + [batch.num_rows]
-        for i, j in zip(cuts, cuts[1:]):
-            rows = batch.slice(i, j - i)
-            a, b = (np.frombuffer(b"".join(rows.column(c).to_pylist()), dtype=np.int32).astype(np.int64) for c in ("a", "b"))
-            bounds = [np.concatenate([[0], np.cumsum(side[i:j])]) for side in sizes]
-            found = Alignment.of(np.cumsum(both.a_sizes[a]), np.cumsum(both.b_sizes[b]))
-            yield rows, a, b, bounds, found, a[found.a_linked] * len(both.b_bytes) + b[found.b_linked]
+    @classmethod
+    def all(cls, batches: Iterator[pa.RecordBatch], both: _Loaded) -> Iterator[_Slice]:
+        for batch in batches:
+            sizes = np.cumsum(pc.fill_null(pc.binary_length(batch.column(1)), 0).to_numpy().astype(np.int64)) // SLICE_BYTES
+            cuts = np.flatnonzero(np.diff(sizes, prepend=-1)).tolist() + [batch.num_rows]
+            for i, j in zip(cuts, cuts[1:]):
+                yield cls(batch.slice(i, j - i), both)
+
+    def pair_counts(self) -> tuple[np.ndarray, np.ndarray]:
+        """Distinct pairs and how often they are linked in the texts."""
+        used = np.repeat(self.kept, np.diff(self.bounds))
+        times = np.bincount(self.codes[used], minlength=len(self.a_bounds) - 1)[self.owner]
+        order = np.argsort(self.pairs[times > 0])
+        pairs, times = self.pairs[times > 0][order], times[times > 0][order]
+        begins = np.flatnonzero(np.diff(pairs, prepend=-1))
+        return pairs[begins], np.add.reduceat(times, begins) if len(begins) else times
+
+    def by_text(self, per_stretch: np.ndarray) -> np.ndarray:
+        return np.add.reduceat(per_stretch[self.codes], self.bounds[:-1]) * self.kept
+
+    def by_stretch(self, per_link: np.ndarray) -> np.ndarray:
+        ends = np.searchsorted(self.owner, np.arange(len(self.a_bounds)))
+        return np.diff(np.concatenate([[0], np.cumsum(per_link)])[ends])
+
+    def groups(self) -> list[str]:
+        shown = self.found.text(self.a, self.b, self.a_bounds, self.b_bounds)
+        codes, bounds = self.codes.tolist(), self.bounds.tolist()
+        return [";".join([shown[c] for c in codes[i:j]]) if kept else "" for i, j, kept in zip(bounds, bounds[1:], self.kept)]
+
+    def lists(self, per_link: np.ndarray, chosen: np.ndarray) -> pa.ListArray:
+        """For each text, the values of all its chosen links."""
+        ends = np.concatenate([[0], np.cumsum(self.by_stretch(chosen))])
+        every = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(per_link[chosen])).take(pa.array(self.codes))
+        rows = pa.ListArray.from_arrays(every.offsets.take(pa.array(self.bounds)), every.values)
+        return pc.if_else(pa.array(self.kept), rows, pa.scalar([], rows.type))
 
 
 def _counted(files: TokenizerPair):
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for *_, links in _aligned(batches, _load(files)):
-            pairs, times = np.unique(links, return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(times)], names=["pair", "times"])
+        for part in _Slice.all(batches, _load(files)):
+            yield pa.RecordBatch.from_arrays([*map(pa.array, part.pair_counts())], names=["pair", "times"])
 
     return count
 
@@ -185,31 +231,20 @@ def _scored(files: TokenizerPair, known):
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs, counts, best = known.value
-        for rows, a, b, (a_bounds, b_bounds), found, links in _aligned(batches, _load(files)):
-            at = np.minimum(np.searchsorted(pairs, links), max(len(pairs) - 1, 0))
-            hit = pairs[at] == links if len(pairs) else np.zeros(len(links), dtype=bool)
-            at = at[hit]
-            text = np.searchsorted(a_bounds, found.a_linked, side="right") - 1
-            ends = np.searchsorted(text, np.arange(len(rows) + 1))
-
-            def summed(values: np.ndarray) -> np.ndarray:
-                every = np.zeros(len(links) + 1, dtype=np.int64)
-                every[1:][hit] = values
-                return np.diff(np.cumsum(every)[ends])
-
-            others = np.concatenate([[0], np.cumsum(~hit)])[ends]
-            columns = {
-                "id": rows.column("id"),
-                "n_a": np.diff(a_bounds),
-                "n_b": np.diff(b_bounds),
-                "n_groups": np.diff(np.searchsorted(found.a_last, a_bounds)),
-                "n_links": np.diff(ends),
-                "n_best": summed(best[at]),
-                "count_sum": summed(counts[at]),
-                "groups": found.text(a, b, a_bounds, b_bounds),
-                "others": pa.ListArray.from_arrays(pa.array(others, pa.int32()), pa.array(links[~hit])),
+        for part in _Slice.all(batches, _load(files)):
+            at = np.searchsorted(pairs, part.pairs)
+            hit = pairs[at] == part.pairs
+            group_ends = np.searchsorted(part.found.a_last, part.a_bounds)
+            sums = {
+                "n_a": np.diff(part.a_bounds),
+                "n_b": np.diff(part.b_bounds),
+                "n_groups": np.diff(group_ends),
+                "n_links": part.by_stretch(np.ones(len(at), dtype=np.int64)),
+                "n_best": part.by_stretch(np.where(hit, best[at], 0)),
+                "count_sum": part.by_stretch(np.where(hit, counts[at], 0)),
             }
-            yield pa.RecordBatch.from_pydict(columns)
+            columns = {name: part.by_text(values) for name, values in sums.items()}
+            yield pa.RecordBatch.from_pydict({"id": part.ids, **columns, "groups": part.groups(), "others": part.lists(part.pairs, ~hit)})
 
     return score
 
@@ -225,16 +260,13 @@ def align_documents(
 
     Returns ``id_col`` and longs ``n_a``, ``n_b`` (tokens), ``n_groups``, ``n_links``, ``n_best`` (links whose pair is the
     most frequent one of its second token, ties included) and ``count_sum`` (sum of the corpus counts of all links), and
-    ``groups_sha256``, the hash of ``1,2|7;3|8,9`` with the ids of each group, or an empty text without tokens.
+    ``groups``, the ids of each group as in ``1,2|7;3|8,9``.
 
     Pairs that occur most, at most ``known_pairs`` of them, are sent to every task; all others are joined.
     """
     folder = run_folder(spark, "alignment")
     texts = docs.select(named(id_col).cast("long").alias("id"), named(text_col).cast("string").alias("text"))
-    texts.mapInArrow(_encoded(files), "id long, a binary, b binary").write.parquet(f"{folder}/encoded")
-    encoded = spark.read.parquet(f"{folder}/encoded")
-
-    pair_times = encoded.select("a", "b").mapInArrow(_counted(files), "pair long, times long")
+    pair_times = texts.mapInArrow(_counted(files), "pair long, times long")
     width = _load(files).b.vocab_size()
     pair_times.groupBy("pair").agg(F.sum("times").alias("n")).write.parquet(f"{folder}/pairs")
     pairs = spark.read.parquet(f"{folder}/pairs")
@@ -243,13 +275,12 @@ def align_documents(
     least = _least_count(pairs, known_pairs)
     marked = pairs.where(F.col("n") >= least).join(F.broadcast(best), F.col("pair") % width == F.col("b"))
     table = marked.select("pair", "n", (F.col("n") == F.col("most")).cast("long").alias("best")).toArrow().sort_by("pair")
-    known = spark.sparkContext.broadcast(tuple(table.column(c).to_numpy() for c in ("pair", "n", "best")))
+    # The last entry is no pair; it ends every search.
+    known = spark.sparkContext.broadcast(tuple(np.append(table.column(c).to_numpy(), end) for c, end in (("pair", 1 << 62), ("n", 0), ("best", 0))))
 
     figures = "n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long"
-    scored = encoded.mapInArrow(_scored(files, known), f"id long, {figures}, groups string, others array<long>")
-    hashed = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
-    scored = scored.withColumn("groups_sha256", hashed).drop("groups").withColumn("row", F.monotonically_increasing_id())
-    scored.write.parquet(f"{folder}/scored")
+    scored = texts.mapInArrow(_scored(files, known), f"id long, {figures}, groups string, others array<long>")
+    scored.withColumn("row", F.monotonically_increasing_id()).write.option("compression", "zstd").parquet(f"{folder}/scored")
     scored = spark.read.parquet(f"{folder}/scored")
 
     rare = scored.select("row", F.explode("others").alias("pair")).join(pairs.where(F.col("n") < least), "pair")
@@ -263,7 +294,7 @@ def align_documents(
         "n_links",
         (F.col("n_best") + F.coalesce("more_best", F.lit(0))).alias("n_best"),
         (F.col("count_sum") + F.coalesce("more", F.lit(0))).alias("count_sum"),
-        "groups_sha256",
+        "groups",
     )
 
 
@@ -280,10 +311,12 @@ def _least_count(pairs: DataFrame, limit: int) -> int:
 
 
 def aligned_documents(spark: SparkSession, root: str, tokenizers: str | None = None) -> DataFrame:
-    """Alignment of a byte-level BPE and a piece vocabulary on all documents.
+    """Alignment of a byte-level BPE and a piece vocabulary on all documents, with a hash of the groups (or an empty text without tokens).
 
     ``tokenizers`` is the folder with both files, by default the one named by TOKENIZER_DIR.
     """
     folder = tokenizers or os.environ["TOKENIZER_DIR"]
     files = TokenizerPair.read(os.path.join(folder, RANK_FILE), os.path.join(folder, PIECE_FILE))
-    return align_documents(spark, spark.read.parquet(f"{root}/documents.parquet"), files)
+    done = align_documents(spark, spark.read.parquet(f"{root}/documents.parquet"), files)
+    hashed = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    return done.withColumn("groups_sha256", hashed).drop("groups")

@@ -35,7 +35,7 @@ RANK_FILE = "byte_bpe_50k.tiktoken"
 CACHED = 150_000
 
 # A blank before white space or the end of the text, where no pre-token has to start.
-_ODD_BLANK = r" ([\t-\r\x1c-\x20\x{85}\p{Z}]|\z)"
+ODD_BLANK = r" ([\t-\r\x1c-\x20\x{85}\p{Z}]|\z)"
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -156,7 +156,7 @@ class ByteBpe:
     def encode_batch(self, texts: pa.Array) -> pa.ListArray:
         """Ids of each text, none for a null."""
         texts = texts.fill_null("")
-        odd = pc.match_substring_regex(texts, _ODD_BLANK)
+        odd = pc.match_substring_regex(texts, ODD_BLANK)
         stretches = pc.split_pattern(pc.if_else(odd, "", texts), " ")
         bounds = stretches.offsets.to_numpy()
         coded = stretches.flatten().dictionary_encode()

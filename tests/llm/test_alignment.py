@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import hashlib
 import os
 import random
 from collections import Counter
@@ -65,7 +64,7 @@ def expected(rows: list[tuple], folder: str) -> dict:
         most[b_id] = max(most[b_id], n)
     return {
         doc: (len(a_ids), len(b_ids), groups.count(";") + bool(groups), len(links), sum(times[p] == most[p[1]] for p in links),
-              sum(times[p] for p in links), hashlib.sha256(groups.encode()).hexdigest() if groups else "")
+              sum(times[p] for p in links), groups)
         for doc, (a_ids, b_ids, links, groups) in found.items()
     }
 
@@ -76,7 +75,7 @@ def test_alignment_equals_comparing_all_byte_ranges(spark, folder, known_pairs):
     rows = [r for r in corpus(5) if len(r[1] or "") < 50_000] + [(1000 + i, t, "r", i, None) for i, t in enumerate(texts)]
     files = TokenizerPair.read(os.path.join(folder, RANK_FILE), os.path.join(folder, PIECE_FILE))
     done = align_documents(spark, spark.createDataFrame(rows, SCHEMA), files, known_pairs=known_pairs)
-    assert done.columns == ["doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"]
+    assert done.columns == ["doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups"]
     assert {r[0]: tuple(r[1:]) for r in done.collect()} == expected(rows, folder)
 
 
