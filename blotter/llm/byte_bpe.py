@@ -33,6 +33,7 @@ from blotter.llm.tables import named
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANK_FILE = "byte_bpe_50k.tiktoken"
 CACHED = 150_000
+SLICE_BYTES = 8 << 20
 
 # A blank before white space or the end of the text, where no pre-token has to start.
 ODD_BLANK = r" ([\t-\r\x1c-\x20\x{85}\p{Z}]|\z)"
@@ -138,7 +139,7 @@ class ByteBpe:
 
     @cached_property
     def recurring(self) -> dict[str, bytes]:
-        """Packed ids of the stretches that recurred in the last batch, by their text after the blank."""
+        """Packed ids of stretches that recurred in late slices of texts, by their text after the blank."""
         return {}
 
     @cached_property
@@ -156,6 +157,11 @@ class ByteBpe:
     def encode_batch(self, texts: pa.Array) -> pa.ListArray:
         """Ids of each text, none for a null."""
         texts = texts.fill_null("")
+        part = np.cumsum(pc.binary_length(texts).to_numpy().astype(np.int64)) // SLICE_BYTES
+        cuts = np.flatnonzero(np.diff(part, prepend=-1)).tolist() + [len(texts)]
+        return pa.concat_arrays([pa.array([], pa.list_(pa.int32())), *(self._encode_slice(texts.slice(i, j - i)) for i, j in zip(cuts, cuts[1:]))])
+
+    def _encode_slice(self, texts: pa.Array) -> pa.ListArray:
         odd = pc.match_substring_regex(texts, ODD_BLANK)
         stretches = pc.split_pattern(pc.if_else(odd, "", texts), " ")
         bounds = stretches.offsets.to_numpy()
@@ -168,10 +174,13 @@ class ByteBpe:
         known, pack = self.recurring, self.pack
         words = coded.dictionary.to_pylist()
         packed = [b"" if not n else known.get(word) or pack(" " + word) for word, n in zip(words, times)]
-        self.recurring = {word: ids for word, ids, n in zip(words, packed, times) if n > 1}
+        if len(known) > CACHED:
+            known.clear()
+        known.update((word, ids) for word, ids, n in zip(words, packed, times) if n > 1)
         packed += map(pack, first)
         ends = np.cumsum([0, *map(len, packed)]) // 4
-        ids = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), np.frombuffer(b"".join(packed), dtype=np.int32)).take(pa.array(codes))
+        flat = np.frombuffer(b"".join(packed), dtype=np.int32)
+        ids = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), flat).take(pa.array(codes))
         return pa.ListArray.from_arrays(ids.offsets.take(pa.array(bounds)), ids.values)
 
     def decode(self, ids) -> bytes:
