@@ -10,6 +10,8 @@ falls in a daylight-saving gap is not shifted.
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -92,6 +94,21 @@ def month_of(day: Column) -> Column:
     return F.trunc(day, "month")
 
 
+def hour_of(ts: Column) -> Column:
+    """Start of the hour of a zoneless time (``date_trunc`` would go through the session time zone)."""
+    return F.make_timestamp_ntz(F.year(ts), F.month(ts), F.day(ts), F.hour(ts), F.lit(0), F.lit(0))
+
+
+def second_of(ts: Column) -> Column:
+    """Start of the second of a zoneless time."""
+    return F.make_timestamp_ntz(F.year(ts), F.month(ts), F.day(ts), F.hour(ts), F.minute(ts), F.second(ts))
+
+
+def zoneless(value: datetime | None) -> Column:
+    """A zoneless time as a literal; one made from the time itself would depend on two time zones."""
+    return F.lit(value and value.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def padded_12h_instant(c, zone: str | None = None) -> Column:
     """Instant of a text that is exactly in the padded extract layout, read in ``zone``.
 

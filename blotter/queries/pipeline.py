@@ -187,11 +187,11 @@ FROM incident_records
 
 
 def add_timestamp_column(spark: SparkSession, root: str) -> DataFrame:
-    """The raw rows with a ``timestamp`` column: the padded text time read in UTC."""
-    return with_session_timestamp(incidents(spark, root), zone="UTC")
+    """The raw rows with a ``timestamp`` column: the padded text time read in the session time zone."""
+    return with_session_timestamp(incidents(spark, root))
 
 
-# The padded text time read as a UTC wall-clock instant; anything else is null.
+# The padded text time as a clock in the session time zone shows it, here UTC; anything else is null.
 ADD_TIMESTAMP_COLUMN_SQL = f"""
 SELECT {_RAW},
   CASE WHEN regexp_full_match(Date, '\\d{{2}}/\\d{{2}}/\\d{{4}} \\d{{2}}:\\d{{2}}:\\d{{2}} [AaPp][Mm]')

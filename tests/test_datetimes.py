@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from blotter.functions.datetimes import padded_12h_instant, parse_12h, try_parse_12h
-from blotter.operators.dating import with_dates
+from blotter.operators.dating import with_dates, with_session_timestamp
 
 GOOD = [
     ("01/01/2001 12:00:00 AM", dt.datetime(2001, 1, 1, 0, 0, 0)),
@@ -97,3 +97,17 @@ def test_padded_instant_reads_utc_wall_clock(spark):
     got = df.select(F.unix_timestamp(padded_12h_instant("d", "UTC")).alias("s")).collect()
     expect = int(dt.datetime(2001, 7, 18, 22, 0, 13, tzinfo=dt.timezone.utc).timestamp())
     assert [r["s"] for r in got] == [expect, expect, None, None, None, None]
+
+
+def test_session_timestamp_in_a_zone_with_daylight_saving(spark):
+    # Made-up times: a plain one, one that clocks skip and one that they show twice.
+    texts = ["07/01/2020 01:00:00 PM", "03/08/2020 02:30:00 AM", "11/01/2020 01:30:00 AM"]
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Chicago")
+    try:
+        df = with_session_timestamp(spark.createDataFrame([(t,) for t in texts], "Date string"))
+        seconds = [r[0] for r in df.select(F.unix_seconds("timestamp")).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    # 18:00, 08:30 (3:30 by the clock) and 06:30 (still summer time) in UTC.
+    assert seconds == [1593626400, 1583656200, 1604212200]
