@@ -13,11 +13,19 @@ def named(column: str):
     return F.col("`" + column.replace("`", "``") + "`")
 
 
+def unused(docs: DataFrame, name: str) -> str:
+    """``name``, or the first longer one that no column has."""
+    while name.lower() in {c.lower() for c in docs.columns}:
+        name += "_"
+    return name
+
+
 def document_table(docs: DataFrame, id_col: str, text_col: str, drop: Iterable[str] = ()) -> DataFrame:
     """Columns ``_id`` (long), ``_text`` (string) and ``row``, a struct of the other columns but those in ``drop``."""
     leave = {id_col.lower(), text_col.lower(), *(c.lower() for c in drop)}
     others = [named(c) for c in docs.columns if c.lower() not in leave]
-    row = F.struct(*others, F.lit(True).alias("_row")).alias("row")
+    # A struct needs a field, also where there are no other columns.
+    row = F.struct(*others, F.lit(True).alias(unused(docs, "_row"))).alias("row")
     return docs.select(row, named(id_col).cast("long").alias("_id"), named(text_col).cast("string").alias("_text"))
 
 

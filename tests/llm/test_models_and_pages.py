@@ -13,6 +13,7 @@ import weakref
 import zlib
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from blotter.llm import byte_bpe, quality, toxicity, urls, web_archive
@@ -131,9 +132,11 @@ def test_pipeline_stages_keep_columns_and_clean_documents(spark, scratch, data_d
     spark.createDataFrame(corpus(), SCHEMA).write.parquet(f"{scratch}/documents.parquet")
     for table in ("labels", "benchmark"):
         spark.read.parquet(f"{data_dir}/sf0.001/{table}.parquet").limit(0).write.parquet(f"{scratch}/{table}.parquet")
-    docs = spark.read.parquet(f"{scratch}/documents.parquet")
+    docs = spark.read.parquet(f"{scratch}/documents.parquet").select("*", *(F.lit(c).alias(c) for c in ("_row", "_toxicity", "a.b")))
     for _, stage in corpus_pipeline.STAGES[:-1]:
-        assert stage(spark, docs, scratch).columns == docs.columns
+        done = stage(spark, docs, scratch)
+        assert done.columns == docs.columns
+        assert [tuple(r) for r in done.select("_row", "_toxicity", "`a.b`").distinct().collect()] == [("_row", "_toxicity", "a.b")]
     assert corpus_pipeline.reject_toxic(spark, docs, scratch).count() == docs.count()
     done = corpus_pipeline.run(spark, f"{data_dir}/sf0.001")
     assert done.count() > 100 and {"doc_id", "text", "token_ids", "n_tokens"} <= {*done.columns}
