@@ -16,6 +16,7 @@ from blotter.llm.byte_bpe import RANK_FILE, ByteBpe, decode_tokens, encode_texts
 from blotter.llm.decontamination import find_benchmark_passages
 from blotter.llm.near_duplicates import keep_one_per_group
 from blotter.llm.passages import remove_repeated_passages
+from blotter.llm.tables import named, unused
 from blotter.llm.toxicity import TOXIC_FROM, score_toxicity, train_toxicity_chain
 from blotter.session import run_folder
 
@@ -23,7 +24,8 @@ from blotter.session import run_folder
 def reject_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents whose probability of being toxic stays below the threshold; all of them if none has a label."""
     chain = train_toxicity_chain(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    return score_toxicity(docs, chain, into="_toxicity").where(F.col("_toxicity.toxic") < TOXIC_FROM).select(docs.columns)
+    score = unused(docs, "_toxicity")
+    return score_toxicity(docs, chain, into=score).where(F.col(score)["toxic"] < TOXIC_FROM).drop(score)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -37,7 +39,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     if "n_chars" in docs.columns:
         length = F.char_length("text").cast(docs.schema["n_chars"].dataType)
         cut = cut.withColumn("n_chars", F.when(F.col("n_removed") > 0, length).otherwise(F.col("n_chars")))
-    return cut.select(docs.columns)
+    return cut.select(*map(named, docs.columns))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -45,9 +47,10 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
     Rows are told apart by id and text, so those without an id are judged too.
     """
-    keyed = docs.withColumn("_row", F.xxhash64("doc_id", "text"))
-    found = find_benchmark_passages(keyed, spark.read.parquet(f"{sf_dir}/benchmark.parquet"), "_row").select("_row").distinct()
-    return keyed.join(found, "_row", "left_anti").select(docs.columns)
+    row = unused(docs, "_row")
+    keyed = docs.withColumn(row, F.xxhash64("doc_id", "text"))
+    found = find_benchmark_passages(keyed, spark.read.parquet(f"{sf_dir}/benchmark.parquet"), row).select(row).distinct()
+    return keyed.join(found, row, "left_anti").drop(row)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
