@@ -33,7 +33,8 @@ from blotter.llm.tables import named
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANK_FILE = "byte_bpe_50k.tiktoken"
 CACHED = 150_000
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 2 << 20
+SLICE_TOKENS = 1 << 20
 
 # A blank before white space or the end of the text, where no pre-token has to start.
 ODD_BLANK = r" ([\t-\r\x1c-\x20\x{85}\p{Z}]|\z)"
@@ -133,10 +134,6 @@ class ByteBpe:
         self.ids = [ranks[key] for key in self.whole.keys]
         self.pattern = pattern
 
-    @cached_property
-    def tokens(self) -> dict[int, bytes]:
-        return dict(zip(self.ids, self.whole.keys, strict=True))
-
     @cached_property
     def recurring(self) -> dict[str, bytes]:
         """Packed ids of stretches that recurred in late slices of texts, by their text after the blank."""
@@ -183,8 +180,24 @@ class ByteBpe:
         ids = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), flat).take(pa.array(codes))
         return pa.ListArray.from_arrays(ids.offsets.take(pa.array(bounds)), ids.values)
 
-    def decode(self, ids) -> bytes:
-        return b"".join(map(self.tokens.__getitem__, ids))
+    @cached_property
+    def by_id(self) -> pa.BinaryArray:
+        tokens = [b""] * (max(self.ids) + 1)
+        for rank, token in zip(self.ids, self.whole.keys, strict=True):
+            tokens[rank] = token
+        return pa.array(tokens, pa.binary())
+
+    def decode_batch(self, ids: pa.ListArray) -> pa.BinaryArray:
+        """Bytes of each list of ids, none for a null: the tokens' bytes stand one after the other, so only the rows' ends are picked."""
+        ends = np.concatenate([[0], np.cumsum(pc.fill_null(pc.list_value_length(ids), 0).to_numpy(), dtype=np.int64)])
+        cuts = np.flatnonzero(np.diff(ends[:-1] // SLICE_TOKENS, prepend=-1)).tolist() + [len(ids)]
+        flat, parts = ids.flatten(), [pa.array([], pa.binary())]
+        for i, j in zip(cuts, cuts[1:]):
+            tokens = self.by_id.take(flat.slice(ends[i], ends[j] - ends[i]))
+            _, offsets, data = tokens.buffers()
+            rows = np.frombuffer(offsets, dtype=np.int32)[ends[i : j + 1] - ends[i]] if len(tokens) else np.zeros(j - i + 1, dtype=np.int32)
+            parts.append(pa.Array.from_buffers(pa.binary(), j - i, [None, pa.py_buffer(rows), data or pa.py_buffer(b"")]))
+        return pa.concat_arrays(parts)
 
 
 _LOADED: dict[str, ByteBpe] = {}
@@ -208,7 +221,9 @@ def encode_texts(docs: DataFrame, bpe: ByteBpe, text_col: str = "text", ids_col:
 
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
-        return bpe.encode_batch(texts)
+        found = bpe.encode_batch(texts)
+        pa.default_memory_pool().release_unused()
+        return found
 
     # Marked as non-deterministic so that several uses of the ids share one encoding.
     return docs.withColumn(ids_col, encode.asNondeterministic()(named(text_col)))
@@ -219,7 +234,9 @@ def decode_tokens(docs: DataFrame, bpe: ByteBpe, ids_col: str = "token_ids", byt
 
     @F.arrow_udf("binary")
     def decode(ids: pa.Array) -> pa.Array:
-        return pa.array([bpe.decode(row.values.to_numpy().tolist()) if row.is_valid else b"" for row in ids], pa.binary())
+        found = bpe.decode_batch(ids)
+        pa.default_memory_pool().release_unused()
+        return found
 
     return docs.withColumn(bytes_col, decode(named(ids_col)))
 
