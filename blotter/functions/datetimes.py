@@ -104,6 +104,12 @@ def second_of(ts: Column) -> Column:
     return F.make_timestamp_ntz(F.year(ts), F.month(ts), F.day(ts), F.hour(ts), F.minute(ts), F.second(ts))
 
 
+def clock_seconds(ts: Column) -> Column:
+    """Seconds from 1970-01-01 00:00 to a zoneless time on the same clock, whatever the session time zone."""
+    day = F.unix_date(ts.cast("date")).cast("bigint")
+    return day * 86_400 + F.hour(ts) * 3600 + F.minute(ts) * 60 + F.second(ts)
+
+
 def zoneless(value: datetime | None) -> Column:
     """A zoneless time as a literal; one made from the time itself would depend on two time zones."""
     return F.lit(value and value.isoformat(sep=" ")).cast("timestamp_ntz")

@@ -159,24 +159,10 @@ def standing_at_month_ends(versions: DataFrame) -> DataFrame:
 
 
 def with_validity(versions: DataFrame) -> DataFrame:
-    """Close each version at the start of the ID's next one; the last version is current.
-
-    The next version comes from :func:`previous_in_group` in descending time
-    order, which spreads an ID with very many versions over many tasks.
-    """
-    from blotter.operators.sequence import previous_in_group
-
-    nxt = previous_in_group(versions, "ID", ["valid_from"], ["valid_from"], prefix="next_", descending=True)
-    return nxt.select(
-        "ID",
-        "valid_from",
-        F.col("next_valid_from").alias("valid_to"),
-        F.col("next_valid_from").isNull().alias("is_current"),
-        "is_deleted",
-        "Primary_Type",
-        "Arrest",
-        "IUCR",
-    )
+    """Close each version at the start of the ID's next one; the last version is current."""
+    following = F.lead("valid_from").over(Window.partitionBy("ID").orderBy("valid_from"))
+    closed = versions.withColumn("valid_to", following).withColumn("is_current", F.col("valid_to").isNull())
+    return closed.select("ID", "valid_from", "valid_to", "is_current", "is_deleted", "Primary_Type", "Arrest", "IUCR")
 
 
 def history(base: DataFrame, feed: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.functions.codes import block_key, zero_pad
@@ -11,12 +11,10 @@ from blotter.functions.unicode import fold_text, folded
 from blotter.operators import lookups, rankings, series
 from blotter.operators.counts import count_by
 from blotter.operators.dating import with_dates
+from blotter.operators.percentiles import distribution
+from blotter.operators.repeats import with_previous_of_a_day
 from blotter.queries import duck
-from blotter.operators.selection import order_statistics
-from blotter.operators.sequence import previous_in_group
 from blotter.queries.sources import current, incidents, lookup
-from blotter.session import run_folder
-from blotter.sinks.writers import overwrite
 
 
 def top_blocks(spark: SparkSession, root: str) -> DataFrame:
@@ -359,17 +357,12 @@ FROM z WHERE m = 28 AND sd_28d > 0 AND (n - mean_28d) / sd_28d >= 3
 
 
 def repeat_block_incidents(spark: SparkSession, root: str) -> DataFrame:
-    """Records that follow an earlier record on the same block within 24 hours.
-
-    The predecessor in (time, ID) order on the block comes from
-    :func:`previous_in_group`, which spreads a busy block over many tasks.
-    """
+    """Records that follow an earlier record on the same block within 24 hours."""
     df = current(spark, root).select("ID", block_key("Block").alias("block"), parse_12h("Date").alias("ts"))
-    df = df.where(F.col("ts").isNotNull() & F.col("block").isNotNull())
-    prev = previous_in_group(df, "block", ["ts", "ID"], ["ID", "ts"])
-    gap = F.timestamp_diff("MINUTE", F.col("prev_ts"), F.col("ts"))
-    return prev.where(F.col("prev_ID").isNotNull() & (hours_between(F.col("ts"), F.col("prev_ts")) <= 24)).select(
-        "ID", "block", "ts", F.col("prev_ID").alias("prev_id"), gap.cast("bigint").alias("gap_minutes")
+    prev = with_previous_of_a_day(df.where("ts is not null and block is not null"), "block", "ts", "ID")
+    gap = F.timestamp_diff("MINUTE", F.col("prev_time"), F.col("ts"))
+    return prev.where(hours_between(F.col("ts"), F.col("prev_time")) <= 24).select(
+        "ID", "block", "ts", F.col("prev_key").alias("prev_id"), gap.cast("bigint").alias("gap_minutes")
     )
 
 
@@ -409,30 +402,11 @@ def _lags(spark: SparkSession, root: str) -> DataFrame:
 
 
 def report_lag_by_type(spark: SparkSession, root: str) -> DataFrame:
-    """Exact distribution of the delay between incident time and last update, per offense type.
-
-    The lower median (rank ceil(n/2)) and 90th percentile (rank ceil(0.9 n))
-    are exact order statistics found by distributed range narrowing, so no
-    offense type's lags are ever gathered in one task.  The lags are stored
-    once and read by each narrowing round.
-    """
-    folder = run_folder(spark, "lags")
-    overwrite(_lags(spark, root), f"{folder}/lags")
-    lags = spark.read.parquet(f"{folder}/lags")
-    n = F.col("n")
-    ranks = order_statistics(
-        lags,
-        "Primary_Type",
-        "lag_hours",
-        {"median_lag": F.floor((n + 1) / 2), "p90_lag": F.floor((n * 9 + 9) / 10)},
-    )
-    lag = F.col("lag_hours")
-    simple = lags.groupBy(F.col("Primary_Type").alias("_t")).agg(
-        F.count(F.lit(1)).alias("records"), F.min(lag).alias("min_lag"), F.max(lag).alias("max_lag"), F.avg(lag).alias("mean_lag")
-    )
-    joined = simple.join(ranks, simple["_t"].eqNullSafe(ranks["Primary_Type"]))
-    return joined.select(
-        F.col("_t").alias("Primary_Type"), "records", "min_lag", "median_lag", "p90_lag", "max_lag", "mean_lag"
+    """Exact distribution of the delay between incident time and last update, per offense type."""
+    found = distribution(_lags(spark, root), "Primary_Type", "lag_hours", {"median_lag": 50, "p90_lag": 90}, width=24)
+    names = {"n": "records", "low": "min_lag", "high": "max_lag", "mean": "mean_lag"}
+    return found.withColumnsRenamed(names).select(
+        "Primary_Type", "records", "min_lag", "median_lag", "p90_lag", "max_lag", "mean_lag"
     )
 
 
