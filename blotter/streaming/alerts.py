@@ -68,6 +68,10 @@ def raise_alerts(spark: SparkSession, events: str, folder: str) -> DataFrame:
     # Timers need this state store; other streams of the session keep their own setting.
     own = spark.newSession()
     own.conf.set("spark.sql.streaming.stateStore.providerClass", "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    # The first call fixes the number of parts of the state: one for each core, as each part costs a start on every call.
+    own.conf.set("spark.sql.shuffle.partitions", str(spark.sparkContext.defaultParallelism))
+    # What is too old is forgotten with the next delivery, which spares each call a second round over the state.
+    own.conf.set("spark.sql.streaming.noDataMicroBatches.enabled", "false")
     seconds = clock_seconds(F.col("at"))
     timed = own.readStream.schema(EVENT_SCHEMA).parquet(f"{events}/*").select(
         "block", "id", seconds.alias("seconds"), F.timestamp_seconds(seconds).alias("instant")
