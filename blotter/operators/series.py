@@ -94,19 +94,15 @@ def daily_anomalies(dated: DataFrame, threshold: float = 3.0, lookback: int = 28
 
 def yearly_trend(dated: DataFrame, first_year: int = 2001, last_year: int = 2022) -> DataFrame:
     """Records per type and incident year over a fixed span, with year-over-year change."""
+    # Rows outside the span are dropped after the count: a filter before it would parse each date several times.
     yr = F.year("New_Date")
-    per = (
-        dated.where(F.col("New_Date").isNotNull() & yr.between(first_year, last_year))
-        .groupBy("Primary_Type", yr.alias("year"))
-        .agg(F.count(F.lit(1)).alias("count"))
-    )
-    types = per.select("Primary_Type").distinct()
-    grid = types.select("Primary_Type", F.explode(F.sequence(F.lit(first_year), F.lit(last_year))).alias("year"))
-    c = per.select(F.col("Primary_Type").alias("_t"), F.col("year").alias("_y"), F.col("count").alias("_n"))
-    cond = [grid["Primary_Type"].eqNullSafe(c["_t"]), grid["year"] == c["_y"]]
-    series = grid.join(c, cond, "left").select(
-        "Primary_Type", "year", F.coalesce(F.col("_n"), F.lit(0)).cast("bigint").alias("count")
-    )
+    spanned = dated.select("Primary_Type", F.when(yr.between(first_year, last_year), yr).alias("year"))
+    per = spanned.groupBy("Primary_Type", "year").agg(F.count("year").alias("count")).where("count > 0")
+    # A type's counts are gathered, at most one per year, so the records are read once.
+    types = per.groupBy("Primary_Type").agg(F.map_from_entries(F.collect_list(F.struct("year", "count"))).alias("_counts"))
+    years = types.select("*", F.explode(F.sequence(F.lit(first_year), F.lit(last_year))).alias("year"))
+    found = F.coalesce(F.try_element_at("_counts", F.col("year")), F.lit(0)).cast("bigint")
+    series = years.select("Primary_Type", "year", found.alias("count"))
     w = Window.partitionBy("Primary_Type").orderBy("year")
     prev = F.lag("count").over(w)
     change = F.col("count") - prev
