@@ -80,7 +80,8 @@ def stratified_sample(df: DataFrame, stratum: str, order_cols: list[str], fracti
     boundary = hist.where((F.col("_cum") >= F.col("_want")) & (F.col("_cum") - F.col("_n") < F.col("_want"))).select(
         F.col(stratum).alias("_s"), F.col("_b").alias("_edge"), (F.col("_want") - (F.col("_cum") - F.col("_n"))).alias("_need")
     )
-    joined = keyed.join(boundary, keyed[stratum].eqNullSafe(boundary["_s"]))
+    # One row per stratum, sent to all tasks: the table itself is never shuffled, only the boundary buckets are.
+    joined = keyed.join(F.broadcast(boundary), keyed[stratum].eqNullSafe(boundary["_s"]))
     below = joined.where(F.col("_b") < F.col("_edge"))
     edge = joined.where(F.col("_b") == F.col("_edge"))
     rank = F.row_number().over(Window.partitionBy("_s").orderBy("_k", *order_cols))
