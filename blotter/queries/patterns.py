@@ -25,10 +25,10 @@ def count_level_shifts(spark: SparkSession, root: str) -> DataFrame:
 
 def offense_sequences(spark: SparkSession, root: str) -> DataFrame:
     """Offense types that tend to follow one another on the same block within 30 days."""
-    events = with_canonical_type(current(spark, root)).select(
+    events = with_canonical_type(current(spark, root), labels=incidents(spark, root)).select(
         block_key("Block").alias("block"), try_parse_12h("Date").alias("at"), F.col("canonical_type").alias("kind")
     )
-    return frequent_patterns(events.where("block is not null and at is not null and kind is not null"))
+    return frequent_patterns(events)
 
 
 def public_release_counts(spark: SparkSession, root: str) -> DataFrame:
