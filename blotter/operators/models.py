@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from blotter.functions.codes import flag, trimmed, zero_pad
 from blotter.functions.datetimes import try_parse_12h
+from blotter.session import shared_root
 
 # Categorical record attributes the arrest model learns from.
 ARREST_CATEGORIES = ["Primary_Type", "_iucr", "Description", "Location_Description", "_district", "_domestic"]
@@ -105,7 +106,9 @@ def score_arrests(fitted, rows: DataFrame) -> DataFrame:
 
 def arrest_probabilities(current: DataFrame, train_years=(2001, 2019), score_years=(2020, 2022)) -> DataFrame:
     """Train on records of ``train_years`` and score those of ``score_years`` (labelled rows only)."""
-    feats = arrest_features(current).where(F.col("label").isNotNull())
+    # Stored once: every category's rates, the fit and the scoring read it.
+    shared_root(current.sparkSession)
+    feats = arrest_features(current).where(F.col("label").isNotNull()).checkpoint()
     train = feats.where(F.col("Year").between(*train_years))
     score = feats.where(F.col("Year").between(*score_years))
     return score_arrests(train_arrest_model(train), score)
