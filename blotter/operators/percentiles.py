@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from blotter.session import shared_root
+
 
 def distribution(df: DataFrame, group: str, value: str, percentiles: dict[str, int], width: float) -> DataFrame:
     """``n``, ``low``, ``high``, ``mean`` and the named ``percentiles`` of the non-null values of each group.
@@ -13,9 +15,11 @@ def distribution(df: DataFrame, group: str, value: str, percentiles: dict[str, i
     sums over ranges of ``width`` then name the range that holds a position, and only that range's values are ranked.
     Choose ``width`` so that both the ranges of a group and the distinct values of a range are few.
     """
-    used = df.where(F.col(value).isNotNull())
-    keys = F.col(group).alias("g"), F.floor(F.col(value) / width).alias("part"), F.col(value).alias("v")
-    counts = used.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
+    # Stored once, since the steps below read the counts three times.  Ranges are named and nulls dropped only then, so
+    # that a value that is dear to work out is worked out once.
+    shared_root(df.sparkSession)
+    counts = df.groupBy(F.col(group).alias("g"), F.col(value).alias("v")).agg(F.count(F.lit(1)).alias("n")).checkpoint()
+    counts = counts.where("v is not null").select("g", F.floor(F.col("v") / width).alias("part"), "v", "n")
     whole = Window.partitionBy("g")
     ranges = counts.groupBy("g", "part").agg(F.sum("n").alias("n")).select(
         "g", "part", "n", (F.sum("n").over(whole.orderBy("part")) - F.col("n")).alias("before"), F.sum("n").over(whole).alias("total")

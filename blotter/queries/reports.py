@@ -395,15 +395,19 @@ FROM incident_records WHERE Block IS NOT NULL GROUP BY 1
 """
 
 
-def _lags(spark: SparkSession, root: str) -> DataFrame:
-    df = current(spark, root)
+def _every_lag(spark: SparkSession, root: str) -> DataFrame:
+    """Each current record's type and lag, null where a time is missing."""
     t0, t1 = try_parse_12h("Date"), try_parse_12h("Updated_On")
-    return df.select("Primary_Type", hours_between(t1, t0).alias("lag_hours")).where(F.col("lag_hours").isNotNull())
+    return current(spark, root).select("Primary_Type", hours_between(t1, t0).alias("lag_hours"))
+
+
+def _lags(spark: SparkSession, root: str) -> DataFrame:
+    return _every_lag(spark, root).where(F.col("lag_hours").isNotNull())
 
 
 def report_lag_by_type(spark: SparkSession, root: str) -> DataFrame:
     """Exact distribution of the delay between incident time and last update, per offense type."""
-    found = distribution(_lags(spark, root), "Primary_Type", "lag_hours", {"median_lag": 50, "p90_lag": 90}, width=24)
+    found = distribution(_every_lag(spark, root), "Primary_Type", "lag_hours", {"median_lag": 50, "p90_lag": 90}, width=24)
     names = {"n": "records", "low": "min_lag", "high": "max_lag", "mean": "mean_lag"}
     return found.withColumnsRenamed(names).select(
         "Primary_Type", "records", "min_lag", "median_lag", "p90_lag", "max_lag", "mean_lag"
