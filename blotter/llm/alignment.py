@@ -16,6 +16,7 @@ import os
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +29,8 @@ from blotter.llm.tables import named
 from blotter.session import run_folder
 
 PIECE_FILE = "piece_bpe_32k.model"
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 2 << 20
+PART = 10_000
 KNOWN_PAIRS = 1 << 20
 _STRIDE = 32
 
@@ -72,20 +74,32 @@ class _Loaded:
 
         An empty stretch, or one that is not given back, has no ids.
         """
-        lost = np.zeros(len(stretches), dtype=bool)
-        ids: tuple[list[int], list[int]] = [], []
-        bounds: tuple[list[int], list[int]] = [0], [0]
-        for i, (text, pieces) in enumerate(zip(stretches, self.b.encode(stretches, num_threads=1))):
-            if text:
-                found = self.a.encode_ordinary(" " + text), pieces
-                raw = f" {text}".encode()
-                lost[i] = any(b"".join(map(tokens.__getitem__, own)) != raw for tokens, own in zip((self.a_bytes, self.b_bytes), found))
-                if not lost[i]:
-                    ids[0].extend(found[0])
-                    ids[1].extend(found[1])
-            bounds[0].append(len(ids[0]))
-            bounds[1].append(len(ids[1]))
-        return [np.array(side, dtype=np.int64) for side in ids], [np.array(side) for side in bounds], lost
+        # Lists of Python numbers take much memory, so they are made for a part at a time.
+        parts = [self._encode_part(stretches[i : i + PART]) for i in range(0, max(1, len(stretches)), PART)]
+        a, a_times, b, b_times, lost = (np.concatenate(x) for x in zip(*parts))
+        return [a, b], [np.concatenate([[0], np.cumsum(times)]) for times in (a_times, b_times)], lost
+
+    def _encode_part(self, stretches: list[str]) -> tuple[np.ndarray, ...]:
+        """For each tokenizer its ids and their number by stretch, then which stretches are lost."""
+        raws = [f" {text}".encode() if text else b"" for text in stretches]
+        sizes, raw = np.fromiter(map(len, raws), np.int64, len(raws)), np.frombuffer(b"".join(raws), dtype=np.uint8)
+        lost = np.zeros(len(raws), dtype=bool)
+        found = []
+        for lists, tokens, token_sizes in (
+            ([self.a.encode_ordinary(" " + text) if text else [] for text in stretches], self.a_bytes, self.a_sizes),
+            (self.b.encode(stretches, num_threads=1), self.b_bytes, self.b_sizes),
+        ):
+            times = np.fromiter(map(len, lists), np.int64, len(lists))
+            ids = np.fromiter(chain.from_iterable(lists), np.int64, times.sum())
+            ends = np.concatenate([[0], np.cumsum(token_sizes[ids])])[np.cumsum(times)]
+            # Stretches of the right length stand at the same bytes in both, so these are compared at once.
+            same = np.diff(ends, prepend=0) == sizes
+            lost |= ~same
+            given = np.frombuffer(b"".join(map(tokens.__getitem__, ids[np.repeat(same, times)].tolist())), dtype=np.uint8)
+            wrong = np.flatnonzero(given != (raw if same.all() else raw[np.repeat(same, sizes)]))
+            lost[np.flatnonzero(same)[np.searchsorted(np.cumsum(sizes[same]), wrong, side="right")]] = True
+            found.append((ids, times))
+        return *(x for ids, times in found for x in (ids[np.repeat(~lost, times)], np.where(lost, 0, times))), lost
 
 
 @lru_cache(maxsize=1)
@@ -188,6 +202,7 @@ class _Slice:
             cuts = np.flatnonzero(np.diff(sizes, prepend=-1)).tolist() + [batch.num_rows]
             for i, j in zip(cuts, cuts[1:]):
                 yield cls(batch.slice(i, j - i), both)
+                pa.default_memory_pool().release_unused()
 
     def pair_counts(self) -> tuple[np.ndarray, np.ndarray]:
         """Distinct pairs and how often they are linked in the texts."""

@@ -7,11 +7,12 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 from tokenizers import Tokenizer
 
-from blotter.llm.alignment import PIECE_FILE, TokenizerPair, align_documents, reach
+from blotter.llm.alignment import PIECE_FILE, TokenizerPair, _counted, align_documents, reach
 from blotter.llm.byte_bpe import RANK_FILE
 from texts import SCHEMA, corpus
 
@@ -90,3 +91,11 @@ def test_galloping_search():
         longer = np.array(sorted(rng.sample(range(5000), rng.randrange(100, 900))))
         shorter = np.array(sorted({*rng.sample(range(5000), rng.randrange(0, 90))} - {*range(longer[-1], 5000)} | {longer[-1]}))
         assert (reach(shorter, longer) == np.searchsorted(longer, shorter)).all()
+
+
+def test_a_large_batch_is_aligned_in_small_slices(folder):
+    files = TokenizerPair.read(os.path.join(folder, RANK_FILE), os.path.join(folder, PIECE_FILE))
+    batch = pa.RecordBatch.from_pydict({"id": range(50), "text": ["some words " * 8000 + "end"] * 50})
+    slices = list(_counted(files)(iter([batch])))
+    assert len(slices) > 1
+    assert sum(sum(s["times"].to_pylist()) for s in slices) == 50 * 16001
