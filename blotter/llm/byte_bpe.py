@@ -213,15 +213,33 @@ def _in_this_process(name: str, state: dict) -> ByteBpe:
     return _LOADED[name]
 
 
+class _Shared:
+    """A vocabulary to broadcast.
+
+    A worker process keeps a broadcast from task to task and lets go of it with the first task that does without, so the
+    caches don't take memory from the jobs that follow.
+    """
+
+    def __init__(self, bpe: ByteBpe) -> None:
+        self.state = {"name": bpe.name, "whole": bpe.whole, "ids": bpe.ids, "pattern": bpe.pattern}
+
+    @cached_property
+    def bpe(self) -> ByteBpe:
+        bpe = ByteBpe.__new__(ByteBpe)
+        bpe.__dict__.update(self.state)
+        return bpe
+
+
 def encode_texts(docs: DataFrame, bpe: ByteBpe, text_col: str = "text", ids_col: str = "token_ids") -> DataFrame:
     """``docs`` with the token ids of each whole text as an array; a null or empty text has no tokens.
 
     An existing column named ``ids_col`` is replaced.
     """
+    shared = docs.sparkSession.sparkContext.broadcast(_Shared(bpe))
 
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
-        found = bpe.encode_batch(texts)
+        found = shared.value.bpe.encode_batch(texts)
         pa.default_memory_pool().release_unused()
         return found
 
@@ -231,10 +249,11 @@ def encode_texts(docs: DataFrame, bpe: ByteBpe, text_col: str = "text", ids_col:
 
 def decode_tokens(docs: DataFrame, bpe: ByteBpe, ids_col: str = "token_ids", bytes_col: str = "decoded") -> DataFrame:
     """``docs`` with the bytes that each array of token ids stands for; a null array gives no bytes."""
+    shared = docs.sparkSession.sparkContext.broadcast(_Shared(bpe))
 
     @F.arrow_udf("binary")
     def decode(ids: pa.Array) -> pa.Array:
-        found = bpe.decode_batch(ids)
+        found = shared.value.bpe.decode_batch(ids)
         pa.default_memory_pool().release_unused()
         return found
 

@@ -12,6 +12,7 @@ import random
 import weakref
 import zlib
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -65,6 +66,16 @@ def test_a_process_keeps_one_vocabulary_and_frees_the_others():
         gc.enable()
 
 
+def test_workers_free_the_vocabulary_when_another_job_starts(spark, ranks):
+    def kept(batches):
+        for _ in batches:
+            yield pa.RecordBatch.from_pydict({"n": [sum(type(x).__name__ == "ByteBpe" for x in gc.get_objects())]})
+
+    texts = spark.range(8, numPartitions=8).select(F.concat(F.lit("some words "), "id").alias("text"))
+    assert all(r.token_ids for r in byte_bpe.encode_texts(texts, byte_bpe.ByteBpe(ranks)).collect())
+    assert {r.n for r in spark.range(8, numPartitions=8).mapInArrow(kept, "n long").collect()} == {0}
+
+
 def test_quality_on_held_out_rows(spark, data_dir):
     rows = quality.document_quality(spark, f"{data_dir}/sf0.1").join(spark.read.parquet(f"{data_dir}/sf0.1/labels.parquet"), "doc_id").collect()
     held = [r for r in rows if r.held_out]
