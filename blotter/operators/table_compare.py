@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 BUCKET_KEYS = 100
+# Differing buckets that may be sent to every task.
+SENT_BUCKETS = 4_000_000
 # Spans of keys that the reader's filter may hold.
 SPANS = 256
 
@@ -50,15 +52,17 @@ def differing_buckets(spark: SparkSession, left: str, right: str, key: str) -> D
     hashed = [b.select("bucket", F.struct("n", "hash1", "hash2").alias(side)) for b, side in zip(buckets, ("l", "r"))]
     unequal = hashed[0].join(hashed[1], "bucket", "full_outer").where(F.lit(not equal) & ~F.col("l").eqNullSafe(F.col("r"))).select("bucket")
     # Parquet's statistics skip what lies outside the spans; the join then keeps the differing buckets alone.
-    ends = None if equal else unequal.agg(F.min("bucket"), F.max("bucket")).first()
+    ends = None if equal else unequal.agg(F.min("bucket"), F.max("bucket"), F.count(F.lit(1))).first()
     if ends and ends[0] is not None:
         width = (ends[1] - ends[0]) // SPANS + 1
         spans = unequal.groupBy(F.expr(f"(bucket - {ends[0]}) div {width}")).agg(F.min("bucket"), F.max("bucket")).collect()
         read = reduce(or_, [F.col(key).between(low * BUCKET_KEYS, (high + 1) * BUCKET_KEYS - 1) for _, low, high in spans])
     else:
         read = F.lit(False)
+    # Rows of buckets that agree are dropped where they are read, not after a shuffle.
+    wanted = F.broadcast(unequal) if ends and ends[2] <= SENT_BUCKETS else unequal
     sides = [
-        r.where(read).select(_bucket(key).alias("bucket"), F.col(key).alias("key"), F.struct(*r.columns).alias(side)).join(unequal, "bucket", "left_semi")
+        r.where(read).select(_bucket(key).alias("bucket"), F.col(key).alias("key"), F.struct(*r.columns).alias(side)).join(wanted, "bucket", "left_semi")
         for r, side in zip(rows, ("l", "r"))
     ]
     both = sides[0].join(sides[1], ["bucket", "key"], "full_outer")

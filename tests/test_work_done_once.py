@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from blotter.operators.repeats import frequent_patterns
 from blotter.operators.series import yearly_trend
 from blotter.operators.sketches import stratified_sample
+from blotter.operators.table_compare import differing_buckets, write_comparable
+from blotter.operators.versions import current_records
 from blotter.schema import RAW_SCHEMA, REVISION_SCHEMA
 from blotter.session import shared_root
 from blotter.sinks.writers import overwrite
@@ -44,6 +46,22 @@ def test_overwrite_stores_no_second_copy_and_keeps_the_old_rows_on_failure(spark
     assert [p.name for p in Path(scratch).iterdir()] == ["table"]
 
 
+def test_records_that_come_once_are_not_shuffled(spark):
+    columns = [F.lit(None).cast(f.dataType).alias(f.name) for f in RAW_SCHEMA if f.name not in ("ID", "Block")]
+    rows = spark.range(2000).select(F.expr("id % 1999").alias("ID"), F.when(F.col("id") == 1999, "b").otherwise("a").alias("Block"), *columns)
+    found = current_records(rows.select(*RAW_SCHEMA.names))
+    assert "Join LeftAnti" in _plan(found) and "strategy=broadcast" in _plan(found)
+    assert {r["ID"]: r["Block"] for r in found.collect()} == {i: "ab"[i == 0] for i in range(1999)}
+
+
+def test_rows_of_equal_buckets_are_dropped_where_they_are_read(spark, scratch):
+    for name, changed in (("left", -1), ("right", 250)):
+        write_comparable(spark.range(1000).select("id", (F.col("id") == changed).alias("x")), "id", f"{scratch}/{name}")
+    found = differing_buckets(spark, f"{scratch}/left", f"{scratch}/right", "id")
+    assert _plan(found).count("Join LeftSemi") == _plan(found).count("strategy=broadcast") == 2
+    assert [tuple(r) for r in found.collect()] == [(2, 0, 0, 1)]
+
+
 def test_sample_sends_the_strata_to_the_rows(spark):
     rows = spark.range(1000).select("id", (F.col("id") % 3).alias("s"))
     sample = stratified_sample(rows, "s", ["id"], 0.01, seed=1)
