@@ -71,7 +71,9 @@ def incremental_month_refresh(
     write_month_partitioned(with_dates(current), table)
     stored = read_dated(spark, table)
 
-    applied = V.merge_winners(stored.select(*RAW_COLUMNS), feed).where("_key._src = 0")
+    # Stored, as the changed IDs and their new rows are needed several times.
+    V.merge_winners(stored.select(*RAW_COLUMNS), feed).where("_key._src = 0").write.parquet(f"{root}/applied")
+    applied = spark.read.parquet(f"{root}/applied")
     changed = applied.select("ID")
     upserts = applied.where(~V.is_deleted()).select(*V.row_columns("_key.row"))
     new_rows = with_dates(upserts)
