@@ -89,3 +89,10 @@ def test_patterns_of_a_cut_block_count_once(spark):
     events = spark.createDataFrame(rows, "block string, at timestamp_ntz, kind string")
     whole, cut = ({tuple(r["pattern"]): r["blocks"] for r in frequent_patterns(events, 1, slice_events=n).collect()} for n in (1000, 5))
     assert whole == cut and set(cut.values()) == {1}
+
+
+def test_replaced_tables_are_stored_with_strong_compression(spark, scratch):
+    overwrite(spark.range(3), f"{scratch}/table")
+    overwrite(spark.range(3), f"{scratch}/chosen", options={"compression": "snappy"})
+    assert all(".zstd." in p.name for p in _files(f"{scratch}/table") if p.name.startswith("part"))
+    assert all(".snappy." in p.name for p in _files(f"{scratch}/chosen") if p.name.startswith("part"))
