@@ -34,6 +34,9 @@ PART = 10_000
 KNOWN_PAIRS = 1 << 20
 _STRIDE = 32
 
+# A blank, or the start of a text, before white space or the end.  Such texts aren't cut at their blanks.
+ODD_START_OR_BLANK = ODD_BLANK.replace(" ", "(^| )", 1)
+
 
 @dataclass(frozen=True)
 class TokenizerPair:
@@ -58,16 +61,19 @@ class _Loaded:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, filter(bytes.strip, files.ranks.splitlines()))}
         self.a = tiktoken.Encoding("a", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
         self.b = sentencepiece.SentencePieceProcessor(model_proto=files.pieces)
-        self.a_bytes = [b""] * (max(ranks.values()) + 1)
-        for token, rank in ranks.items():
-            self.a_bytes[rank] = token
+        self.a_sizes = np.zeros(max(ranks.values()) + 1, dtype=np.int64)
+        self.a_sizes[[*ranks.values()]] = [*map(len, ranks)]
         self.b_bytes = [
             bytes([int(self.b.id_to_piece(i)[3:-1], 16)]) if self.b.is_byte(i) else self.b.id_to_piece(i).replace("▁", " ").encode()
             for i in range(self.b.vocab_size())
         ]
         if any(b" " in token.lstrip(b" ") for token in self.b_bytes):
             raise ValueError("the piece model has pieces that go on after a blank, so texts can't be cut there")
-        self.a_sizes, self.b_sizes = (np.array([*map(len, tokens)], dtype=np.int64) for tokens in (self.a_bytes, self.b_bytes))
+        self.b_sizes = np.array([*map(len, self.b_bytes)], dtype=np.int64)
+        # Each id as it is written inside and at the end of a group.
+        self.a_shown, self.b_shown = (
+            pa.array([f"{i}{sign}" for i in range(len(sizes)) for sign in signs]) for sizes, signs in ((self.a_sizes, ",|"), (self.b_sizes, ",;"))
+        )
 
     def encode(self, stretches: list[str]) -> tuple[list[np.ndarray], list[np.ndarray], np.ndarray]:
         """Ids of each stretch, led by a blank, by both tokenizers, their bounds, and which stretches are not given back byte for byte.
@@ -81,25 +87,22 @@ class _Loaded:
 
     def _encode_part(self, stretches: list[str]) -> tuple[np.ndarray, ...]:
         """For each tokenizer its ids and their number by stretch, then which stretches are lost."""
-        raws = [f" {text}".encode() if text else b"" for text in stretches]
-        sizes, raw = np.fromiter(map(len, raws), np.int64, len(raws)), np.frombuffer(b"".join(raws), dtype=np.uint8)
-        lost = np.zeros(len(raws), dtype=bool)
-        found = []
-        for lists, tokens, token_sizes in (
-            ([self.a.encode_ordinary(" " + text) if text else [] for text in stretches], self.a_bytes, self.a_sizes),
-            (self.b.encode(stretches, num_threads=1), self.b_bytes, self.b_sizes),
-        ):
-            times = np.fromiter(map(len, lists), np.int64, len(lists))
-            ids = np.fromiter(chain.from_iterable(lists), np.int64, times.sum())
-            ends = np.concatenate([[0], np.cumsum(token_sizes[ids])])[np.cumsum(times)]
-            # Stretches of the right length stand at the same bytes in both, so these are compared at once.
-            same = np.diff(ends, prepend=0) == sizes
-            lost |= ~same
-            given = np.frombuffer(b"".join(map(tokens.__getitem__, ids[np.repeat(same, times)].tolist())), dtype=np.uint8)
-            wrong = np.flatnonzero(given != (raw if same.all() else raw[np.repeat(same, sizes)]))
-            lost[np.flatnonzero(same)[np.searchsorted(np.cumsum(sizes[same]), wrong, side="right")]] = True
-            found.append((ids, times))
-        return *(x for ids, times in found for x in (ids[np.repeat(~lost, times)], np.where(lost, 0, times))), lost
+        led = [f" {text}" if text else "" for text in stretches]
+        raws = [text.encode() for text in led]
+        sizes = np.fromiter(map(len, raws), np.int64, len(raws))
+        # The first tokenizer merges bytes, so it gives every text back, and it cuts before a blank that white space doesn't follow.
+        # Stretches are thus encoded as one text, up to the next one that begins with white space.
+        cuts = [0, *(i for i, text in enumerate(stretches) if i and text[:1].isspace()), len(stretches)]
+        a = np.concatenate([self.a.encode_to_numpy("".join(led[i:j]), disallowed_special=()) for i, j in zip(cuts, cuts[1:])]).astype(np.int64)
+        a_times = np.diff(np.searchsorted(np.cumsum(self.a_sizes[a]), np.cumsum(sizes), side="right"), prepend=0)
+
+        lists = self.b.encode(stretches, num_threads=1)
+        b_times = np.fromiter(map(len, lists), np.int64, len(lists))
+        b = np.fromiter(chain.from_iterable(lists), np.int64, b_times.sum())
+        ends = np.concatenate([[0], np.cumsum(self.b_sizes[b])])[np.cumsum(b_times)].tolist()
+        given = b"".join(map(self.b_bytes.__getitem__, b.tolist()))
+        lost = np.array([given[i:j] != text for i, j, text in zip([0, *ends], ends, raws)], dtype=bool)
+        return a[np.repeat(~lost, a_times)], np.where(lost, 0, a_times), b[np.repeat(~lost, b_times)], np.where(lost, 0, b_times), lost
 
 
 @lru_cache(maxsize=1)
@@ -161,32 +164,29 @@ class Alignment:
         pairs = (left, right, np.flatnonzero(common), at[common])
         return cls(pairs[1], pairs[0], pairs[3], pairs[2]) if swapped else cls(*pairs)
 
-    def text(self, a_ids: np.ndarray, b_ids: np.ndarray, a_bounds: np.ndarray, b_bounds: np.ndarray) -> list[str]:
-        """The groups of each text, as in ``1,2|7;3|8,9``."""
-        words = np.empty(len(a_ids) + len(b_ids), dtype=object)
-        for ids, own, other, sign, behind in ((a_ids, self.a_last, self.b_last, "|", 0), (b_ids, self.b_last, self.a_last, ";", 1)):
-            last = np.zeros(len(ids), dtype=np.int64)
+    def order(self, n_a: int, n_b: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Where each token stands when every group lists its first tokens, then its second ones, and which end their part of a group."""
+        found = []
+        for n, own, other, behind in ((n_a, self.a_last, self.b_last, 0), (n_b, self.b_last, self.a_last, 1)):
+            last = np.zeros(n, dtype=np.int64)
             last[own] = 1
             group = np.cumsum(last) - last
-            passed = np.concatenate([[0], other + 1])[group + behind]
-            known, which = np.unique(ids * 2 + last, return_inverse=True)
-            shown = np.array([f"{k >> 1}{sign if k & 1 else ','}" for k in known.tolist()], dtype=object)
-            words[np.arange(len(ids)) + passed] = shown[which]
-        bounds = (a_bounds + b_bounds).tolist()
-        return ["".join(words[i:j].tolist())[:-1] for i, j in zip(bounds, bounds[1:])]
+            found += [np.arange(n) + np.concatenate([[0], other + 1])[group + behind], last]
+        return tuple(found)
 
 
 class _Slice:
     """Some texts as codes of their distinct stretches, with the alignment of each stretch."""
 
     def __init__(self, rows: pa.RecordBatch, both: _Loaded) -> None:
+        self.both = both
         self.ids = rows.column(0)
         texts = rows.column(1).fill_null("")
-        odd = pc.match_substring_regex(texts, ODD_BLANK)
+        odd = pc.match_substring_regex(texts, ODD_START_OR_BLANK)
         stretches = pc.split_pattern(pc.if_else(odd, "", texts), " ")
         coded = stretches.flatten().dictionary_encode()
         self.codes, self.bounds = coded.indices.to_numpy().astype(np.int64), stretches.offsets.to_numpy()
-        # A text with odd blanks is a stretch of its own.
+        # A text with odd blanks, or that begins with one, is a stretch of its own.
         whole = np.flatnonzero(odd.to_numpy(zero_copy_only=False))
         self.codes[self.bounds[whole]] = len(coded.dictionary) + np.arange(len(whole))
         (self.a, self.b), (self.a_bounds, self.b_bounds), lost = both.encode(coded.dictionary.to_pylist() + texts.take(pa.array(whole)).to_pylist())
@@ -220,10 +220,16 @@ class _Slice:
         ends = np.searchsorted(self.owner, np.arange(len(self.a_bounds)))
         return np.diff(np.concatenate([[0], np.cumsum(per_link)])[ends])
 
-    def groups(self) -> list[str]:
-        shown = self.found.text(self.a, self.b, self.a_bounds, self.b_bounds)
-        codes, bounds = self.codes.tolist(), self.bounds.tolist()
-        return [";".join([shown[c] for c in codes[i:j]]) if kept else "" for i, j, kept in zip(bounds, bounds[1:], self.kept)]
+    def groups(self) -> pa.Array:
+        """The groups of each text, as in ``1,2|7;3|8,9``."""
+        a_at, a_last, b_at, b_last = self.found.order(len(self.a), len(self.b))
+        words = np.empty(len(self.a) + len(self.b), dtype=np.int64)
+        words[a_at] = self.a * 2 + a_last
+        words[b_at] = self.b * 2 + b_last + len(self.both.a_shown)
+        shown = pa.chunked_array([self.both.a_shown, self.both.b_shown]).combine_chunks().take(pa.array(words))
+        by_stretch = pc.binary_join(pa.ListArray.from_arrays(pa.array(self.a_bounds + self.b_bounds, pa.int32()), shown), "")
+        by_text = pc.binary_join(pa.ListArray.from_arrays(pa.array(self.bounds, pa.int32()), by_stretch.take(pa.array(self.codes))), "")
+        return pc.if_else(pa.array(self.kept), pc.ascii_rtrim(by_text, ";"), "")
 
     def lists(self, per_link: np.ndarray, chosen: np.ndarray) -> pa.ListArray:
         """For each text, the values of all its chosen links."""

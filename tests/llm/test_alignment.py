@@ -72,7 +72,7 @@ def expected(rows: list[tuple], folder: str) -> dict:
 
 @pytest.mark.parametrize("known_pairs", [0, 40, 1 << 20])
 def test_alignment_equals_comparing_all_byte_ranges(spark, folder, known_pairs):
-    texts = ["<s> </s><|endoftext|>", "  two  blanks ", "tab\tand\nline\r\n", "ﬁ é ü 漢字 🙂", "a▁b", " ", "<0x41>", "'s I'll", "x" * 3000, "\x00"]
+    texts = ["<s> </s><|endoftext|>", "  two  blanks ", " one blank first", "\ttab first", "ends in tabs\t\t", "tab\tand\nline\r\n", "ﬁ é ü 漢字 🙂", "a▁b", " ", "<0x41>", "'s I'll", "x" * 3000, "\x00"]
     rows = [r for r in corpus(5) if len(r[1] or "") < 50_000] + [(1000 + i, t, "r", i, None) for i, t in enumerate(texts)]
     files = TokenizerPair.read(os.path.join(folder, RANK_FILE), os.path.join(folder, PIECE_FILE))
     done = align_documents(spark, spark.createDataFrame(rows, SCHEMA), files, known_pairs=known_pairs)
