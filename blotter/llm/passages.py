@@ -7,7 +7,7 @@ keeps the passage.  All windows are judged on the texts as given.
 
 The windows are counted in Spark without one row per window.  Documents are
 dealt into blocks by a hash; each block sends every distinct window hash once,
-with its smallest holder, packed by hash range.  One task per range finds the
+with its smallest holder (an id and how many hashes follow), packed by hash range.  One task per range finds the
 smallest holder over all blocks and answers each block with one bit per hash.
 A passage that a third of all documents share thus costs one entry per block.
 """
@@ -35,34 +35,45 @@ def _windows(table: pa.Table, window: int) -> Iterator[tuple[int | None, bytes,
         yield key, raw, words, window_hashes(words.hashes, window)
 
 
-def _first_holders(table: pa.Table, window: int) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct window hashes of a block, ascending, and the smallest document id holding each."""
+def _first_holders(table: pa.Table, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct window hashes of a block, ascending, the number of the smallest document holding each, and all ids by number."""
     found = [(key, hashes) for key, _, _, hashes in _windows(table, window) if key is not None and len(hashes)]
     if not found:
-        return np.empty(0, dtype=np.uint64), np.empty(0, dtype=np.int64)
+        return np.empty(0, dtype=np.uint64), np.empty(0, dtype=np.int32), np.empty(0, dtype=np.int64)
     found.sort(key=lambda x: x[0])
-    holders = np.repeat(np.array([k for k, _ in found], dtype=np.int64), [len(h) for _, h in found])
-    hashes, first = np.unique(np.concatenate([h for _, h in found]), return_index=True)
-    return hashes, holders[first]
+    ids, number = np.unique(np.array([k for k, _ in found], dtype=np.int64), return_inverse=True)
+    holders = np.repeat(number.astype(np.int32), [len(h) for _, h in found])
+    every = np.concatenate([h for _, h in found])
+    del found
+    hashes, first = np.unique(every, return_index=True)
+    return hashes, holders[first], ids
 
 
 def _by_range(hashes: np.ndarray, holders: np.ndarray, ranges: int) -> Iterator[tuple[int, np.ndarray]]:
-    """Each hash range with the positions of its entries, ordered by holder so that ids repeat in runs."""
+    """Each hash range with the positions of its entries, ordered by holder so that holders repeat in runs."""
     edges = np.searchsorted(((hashes >> np.uint64(32)) * np.uint64(ranges)) >> np.uint64(32), np.arange(ranges + 1))
     for part in np.flatnonzero(np.diff(edges)):
         a, b = edges[part], edges[part + 1]
         yield int(part), a + np.argsort(holders[a:b], kind="stable")
 
 
+def _joined(column: pa.ChunkedArray, dtype: type) -> np.ndarray:
+    return np.concatenate([np.frombuffer(x.as_buffer(), dtype=dtype) for x in column])
+
+
 def _earlier_holders(table: pa.Table) -> pa.Table:
     """For one hash range: per block, a bit for each of its hashes that has a smaller holder in another block."""
-    hashes = [np.frombuffer(x.as_py(), dtype=np.uint64) for x in table["hashes"]]
-    holders = np.concatenate([np.frombuffer(x.as_py(), dtype=np.int64) for x in table["holders"]])
-    _, group = np.unique(np.concatenate(hashes), return_inverse=True)
-    least = np.full(group.max() + 1, np.iinfo(np.int64).max)
-    np.minimum.at(least, group, holders)
-    earlier = np.split(least[group] < holders, np.cumsum([len(h) for h in hashes])[:-1])
-    bits = [np.packbits(e).tobytes() for e in earlier]
+    hashes = _joined(table["hashes"], np.uint64)
+    order = np.argsort(hashes)
+    hashes = hashes[order]
+    begins = np.flatnonzero(np.concatenate([[True], hashes[1:] != hashes[:-1]]))
+    del hashes
+    holders = np.repeat(_joined(table["holders"], np.int64), _joined(table["times"], np.int32))[order]
+    least = np.repeat(np.minimum.reduceat(holders, begins), np.diff(begins, append=len(holders)))
+    earlier = np.empty(len(order), dtype=bool)
+    earlier[order] = least < holders
+    ends = np.cumsum([x.as_buffer().size // 8 for x in table["hashes"]])
+    bits = [np.packbits(e).tobytes() for e in np.split(earlier, ends[:-1])]
     return pa.table({"block": table["block"], "part": table["part"], "bits": pa.array(bits, pa.binary())})
 
 
@@ -108,17 +119,18 @@ def remove_repeated_passages(
     dealt = source.withColumn("block", F.pmod(F.xxhash64("_id", "_text"), F.lit(blocks)).cast("int"))
 
     def send(table: pa.Table) -> pa.Table:
-        hashes, holders = _first_holders(table, window)
-        block = table["block"][0].as_py()
-        rows = [
-            {"part": part, "block": block, "hashes": hashes[at].tobytes(), "holders": holders[at].tobytes()}
-            for part, at in _by_range(hashes, holders, blocks)
-        ]
-        return pa.Table.from_pylist(rows, schema=pa.schema(
-            [("part", pa.int32()), ("block", pa.int32()), ("hashes", pa.binary()), ("holders", pa.binary())]))
+        hashes, holders, ids = _first_holders(table, window)
+        rows = []
+        for part, at in _by_range(hashes, holders, blocks):
+            runs = np.flatnonzero(np.diff(holders[at], prepend=-1))
+            times = np.diff(runs, append=len(at)).astype(np.int32)
+            rows.append((part, hashes[at].tobytes(), ids[holders[at[runs]]].tobytes(), times.tobytes()))
+        part, *packed = zip(*rows) if rows else [()] * 4
+        columns = [pa.array(part, pa.int32()), pa.array([table["block"][0].as_py()] * len(part), pa.int32())]
+        return pa.table(columns + [pa.array(x, pa.binary()) for x in packed], names=["part", "block", "hashes", "holders", "times"])
 
     def cut(table: pa.Table, answers: pa.Table) -> pa.Table:
-        hashes, holders = _first_holders(table, window)
+        hashes, holders, ids = _first_holders(table, window)
         earlier = np.zeros(len(hashes), dtype=bool)
         bits = dict(zip(answers["part"].to_pylist(), answers["bits"].to_pylist(), strict=True))
         for part, at in _by_range(hashes, holders, blocks):
@@ -128,7 +140,7 @@ def remove_repeated_passages(
             found = []
             if key is not None and len(own):
                 at = np.searchsorted(hashes, own)
-                found = _intervals(earlier[at] | (holders[at] < key), window)
+                found = _intervals(earlier[at] | (ids[holders[at]] < key), window)
             texts.append(None if was else (_cut(raw, words, found) if found else raw).decode())
             counts.append(len(words))
             gone.append(sum(b - a for a, b in found))
@@ -140,7 +152,7 @@ def remove_repeated_passages(
             "removed": pa.array(spans, pa.list_(span)),
         })
 
-    sent = dealt.groupBy("block").applyInArrow(send, "part int, block int, hashes binary, holders binary")
+    sent = dealt.groupBy("block").applyInArrow(send, "part int, block int, hashes binary, holders binary, times binary")
     answers = sent.groupBy("part").applyInArrow(_earlier_holders, "block int, part int, bits binary")
     added = T.StructType.fromDDL("n_words long, n_removed long, removed array<struct<first:bigint,after:bigint>>")
     schema = T.StructType([*source.schema.fields, *added.fields])
